@@ -71,11 +71,17 @@ def previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-            bucket: Sequence[str], value: str, how: str, name: str) -> DataFrame:
-    """Add ``name``: the running ``how`` ('sum', 'max', 'min' or 'count') of ``value``."""
+            bucket: Sequence[str], value: str, how: str, name: str,
+            inclusive: bool = True) -> DataFrame:
+    """Add ``name``: the running ``how`` ('sum', 'max', 'min' or 'count') of ``value``.
+
+    With ``inclusive=False`` only strictly earlier rows count (null on a key's
+    first row for 'max' and 'min').
+    """
     fn = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}[how]
     local = df.withColumn("_loc", fn(value).over(
-        Window.partitionBy(*keys, *bucket).orderBy(*order).rowsBetween(_UNBOUNDED, 0)))
+        Window.partitionBy(*keys, *bucket).orderBy(*order)
+        .rowsBetween(_UNBOUNDED, 0 if inclusive else -1)))
     totals = df.groupBy(*keys, *bucket).agg(fn(value).alias("_tot"))
     merge = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.sum}[how]
     before = totals.select(*keys, *bucket, merge("_tot").over(
