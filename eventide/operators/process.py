@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import ship_package
+
 
 class Rule:
     """A stateful rule over one key's rows in order.
@@ -81,6 +83,7 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], rule
     partition. ``time_col`` and ``bucket_ms`` are accepted for symmetry with
     the streaming form, which releases rows once event time passes them.
     """
+    ship_package(df.sparkSession)
     keys, order = list(keys), list(order)
     columns = df.columns
     parted = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
@@ -115,6 +118,7 @@ def window_apply(df: DataFrame, time_col: str, size: int, fn: Callable[[tuple, p
     ``time_col`` is an integer epoch; the grouping key passed to ``fn`` is
     ``(*keys, window_start)``. With no keys the windows are global.
     """
+    ship_package(df.sparkSession)
     start = F.col(time_col) - F.pmod(F.col(time_col), F.lit(size))
     grouped = df.where(F.col(time_col).isNotNull()).withColumn("window_start", start)
     return grouped.groupBy(*keys, "window_start").applyInPandas(fn, schema)

@@ -19,9 +19,13 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eventide-ckpt-"))
+        # The cluster names the shared checkpoint folder; a test run without
+        # one gets a fresh folder of its own.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir",
+                                 tempfile.mkdtemp(prefix="eventide-ckpt-")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
