@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +58,35 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_round
                  .union(least.select("u", F.col("m").alias("v"))).distinct())
         edges = stored(small, "links")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def deal_by_split(info: DataFrame, name: str) -> str:
+    """Write ``info`` (with a column ``split``) so that each scan task finds its own rows in one folder.
+
+    Lets a second pass over a stored table use facts about its rows without
+    shuffling the table: ``split`` is the number of the scan task that read the
+    row in the first pass, see ``own_split``. Both passes must read the same
+    columns of the same files, and the second must be stored before it is
+    combined with other data.
+    """
+    path = scratch_path(info.sparkSession, name)
+    info.repartition("split").write.partitionBy("split").parquet(path)
+    return path
+
+
+def own_split() -> int:
+    """The number of the scan task that runs this Python worker."""
+    return TaskContext.get().partitionId()
+
+
+def split_rows(path: str) -> pa.Table | None:
+    """What ``deal_by_split`` has put aside for this task, or None."""
+    system, root = open_folder(f"{path}/split={own_split()}")
+    if system.get_file_info(root).type == fs.FileType.NotFound:
+        return None
+    return ds.dataset(root, filesystem=system, format="parquet").to_table()
+
+
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and plain path of a folder that tasks read or write without Spark."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))

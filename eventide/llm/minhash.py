@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import connected_components, corpus_table, stored
+from eventide.llm.common import connected_components, corpus_table, deal_by_split, own_split, split_rows, stored
 from eventide.llm.wordhash import mix, shingles, text_slices, words
 from eventide.session import ship_package
 
@@ -35,8 +36,8 @@ def _distinct_sets(column: pa.Array, n: int) -> Iterator[list[np.ndarray]]:
         yield [np.unique(codes[a:b]) for a, b in zip(begin[:-1], begin[1:])]
 
 
-def _band_keys(codes: np.ndarray, steps: np.ndarray, rows: int) -> np.ndarray:
-    """One key per band: the minima of the permutations in groups of rows, then the maxima."""
+def _sign(codes: np.ndarray, steps: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """One key per band (the minima of the permutations in groups of rows, then the maxima), and a byte of every value."""
     short = (codes >> np.uint64(32)).astype(np.uint32)
     low, high = np.full(len(steps), 2**32 - 1, np.uint32), np.zeros(len(steps), np.uint32)
     for at in range(0, len(short), 2048):
@@ -46,40 +47,49 @@ def _band_keys(codes: np.ndarray, steps: np.ndarray, rows: int) -> np.ndarray:
     keys = np.arange(1, len(bands) + 1, dtype=np.uint64)
     for r in range(rows):
         keys = mix(keys + bands[:, r] * np.uint64(2 * r + 3))
-    return keys
+    return keys, (np.concatenate([low, high]) * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+
+
+SIGNED = pa.schema([("doc_id", pa.int64()), ("split", pa.int64()), ("n_shingles", pa.int64()), ("sum_a", pa.int64()), ("sum_b", pa.int64()),
+                    ("bands", pa.list_(pa.int64())), ("tips", pa.list_(pa.int64()))])
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0] + [len(a) for a in arrays]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, np.int64)))
 
 
 def _signatures(n: int, rows: int, bands: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = mix(np.arange(1, rows * bands + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
         for batch in batches:
-            sizes, sums, others, keys = [], [], [], []
+            sizes, sums, others, keys, tips = [], [], [], [], []
             for sets in _distinct_sets(batch.column(1), n):
                 for codes in sets:
                     sizes.append(len(codes))
                     sums.append(codes.sum(dtype=np.uint64))
                     others.append(mix(codes).sum(dtype=np.uint64))
-                    keys.append(_band_keys(codes, steps, rows) if len(codes) else np.zeros(0, np.uint64))
-            ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
-            flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+                    own, tip = _sign(codes, steps, rows) if len(codes) else (np.zeros(0, np.uint64), np.zeros(0, np.uint8))
+                    keys.append(own)
+                    tips.append(np.pad(tip, (0, -len(tip) % 8)).view(np.int64))
+            split = pa.array(np.full(len(batch), own_split(), np.int64))
             yield pa.record_batch([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
-                pa.array(np.array(others, np.uint64).view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "n_shingles", "sum_a", "sum_b", "bands"])
+                batch.column(0), split, pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
+                pa.array(np.array(others, np.uint64).view(np.int64)), _lists(keys), _lists(tips)], names=SIGNED.names)
     return run
 
 
-def _full_sets(n: int):
+def _full_sets(n: int, asked: str):
+    """The sets of the documents put aside for this task, as sorted 64-bit hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        wanted = split_rows(asked)
+        for batch in batches if wanted is not None else ():
+            own = batch.filter(pc.is_in(batch.column(0), wanted["doc_id"].combine_chunks()))
             at = 0
-            for sets in _distinct_sets(batch.column(1), n):
-                ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
-                flat = np.concatenate(sets).tobytes()
-                yield pa.record_batch([
-                    batch.column(0).slice(at, len(sets)), batch.column(2).slice(at, len(sets)),
-                    pa.Array.from_buffers(pa.binary(), len(sets), [None, pa.py_buffer(ends * 8), pa.py_buffer(flat)])],
-                    names=["doc_id", "partners", "codes"])
+            for sets in _distinct_sets(own.column(1), n):
+                ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32) * 8
+                yield pa.record_batch([own.column(0).slice(at, len(sets)), pa.Array.from_buffers(
+                    pa.binary(), len(sets), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(sets).tobytes())])], names=["doc_id", "codes"])
                 at += len(sets)
     return run
 
@@ -99,20 +109,25 @@ def _confirm(percent: int):
     return run
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    roles = (pairs.groupBy(F.col("a").alias("doc_id")).agg(F.collect_set("b").alias("partners"))
-             .unionByName(pairs.select(F.col("b").alias("doc_id"), F.array().cast("array<bigint>").alias("partners")).distinct())
-             .groupBy("doc_id").agg(F.flatten(F.collect_list("partners")).alias("partners")))
-    sets = (docs.join(roles, "doc_id").select("doc_id", "text", "partners")
-            .mapInArrow(_full_sets(n), "doc_id bigint, partners array<bigint>, codes binary"))
-    sets = stored(sets, "shingle-sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.explode("partners").alias("b"), F.col("codes").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("right"))
-    return (left.join(right, "b").select("a", "b", "left", "right")
+    left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("left")), "a")
+    return (left.join(sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("right")), "b").select("a", "b", "left", "right")
             .mapInArrow(_confirm(percent), "a bigint, b bigint"))
 
 
+def _alike(a: str, b: str, values: int, percent: int) -> Column:
+    """Whether two signatures agree in nearly enough values: 0.15 below the threshold is five standard errors or more."""
+    def fold(z: Column) -> Column:
+        """One bit for each byte that isn't zero."""
+        for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
+            z = z.bitwiseOR(F.shiftrightunsigned(z, shift)).bitwiseAND(F.lit(mask))
+        return F.bit_count(z)
+
+    bytes_ = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda acc, z: acc + fold(z))
+    return bytes_ <= int(values * (1.15 - percent / 100))
+
+
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, rows: int = ROWS,
                     bands: int = BANDS) -> DataFrame:
     """Near-duplicate groups of ``docs(doc_id, text)``: one row per document.
@@ -126,40 +141,45 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, row
     Equal sets are grouped first, so exact copies meet once. In each band every
     document is compared with the band's pivot, the document that shares most
     bands with others; what then still lies in different components of one band
-    is compared pair by pair.
+    is compared pair by pair where the whole signatures agree. ``docs`` is read
+    twice and must give the same rows each time, as a stored table does.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    signed = stored(docs.mapInArrow(_signatures(n, rows, bands),
-                                    "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, bands array<bigint>"),
-                    "signatures")
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    signed = stored(docs.mapInArrow(_signatures(n, rows, bands), "doc_id bigint, split bigint, n_shingles bigint, sum_a bigint, "
+                                    "sum_b bigint, bands array<bigint>, tips array<bigint>"), "signatures").where("doc_id is not null")
     same = signed.where("n_shingles > 0").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("doc_id").alias("first_id"))
     firsts = signed.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     members = firsts.select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "band"), "bands")
     weight = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    asked = deal_by_split(signed.select("doc_id", "split").join(weight.select("doc_id"), "doc_id", "left_semi"), "asked")
+    sets = stored(docs.mapInArrow(_full_sets(n, asked), "doc_id bigint, codes binary"), "shingle-sets")
     members = stored(members.join(weight, "doc_id"), "weighted-bands")
     pivots = members.groupBy("band").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "size")).alias("p"))
     pivots = pivots.select("band", (-F.col("p.id")).alias("pivot"), F.col("p.size").alias("pivot_size"))
     fits = f"100 * least(size, pivot_size) >= {percent} * greatest(size, pivot_size)"
     tried = stored(members.join(pivots, "band").where("doc_id <> pivot").where(fits)
                    .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
-    links = stored(_confirmed(docs, tried, n, percent), "links")
+    links = stored(_confirmed(sets, tried, percent), "links")
     groups = connected_components(links)
 
     placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = stored(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-bands")
-    other = placed.select("band", F.col("doc_id").alias("b"), F.col("size").alias("pivot_size"), F.col("component").alias("to"))
-    rest = (placed.join(other, "band").where("doc_id > b and component <> to").where(fits)
-            .select(F.col("doc_id").alias("a"), "b").distinct()
-            .join(tried, ["a", "b"], "left_anti")
-            .join(tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
-    rest = stored(rest, "pairs")
-    more = stored(_confirmed(docs, rest, n, percent), "links")
+    largest = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("kinds")).where("kinds > 1")
+    placed = placed.join(largest.select("band", F.col("most.component").alias("largest")), "band")
+    placed = stored(placed.join(signed.select("doc_id", "tips"), "doc_id"), "mixed-bands")
+    # Members of a band's largest component need no comparison with each other, only with the rest.
+    other = placed.select("band", F.col("doc_id").alias("b"), F.col("size").alias("pivot_size"), F.col("component").alias("to"),
+                          F.col("tips").alias("other_tips"))
+    rest = (placed.where("component <> largest").join(other, "band")
+            .where("component <> to and (to = largest or doc_id > b)").where(fits)
+            .where(_alike("tips", "other_tips", 2 * rows * bands, percent))
+            .select(F.col("doc_id").alias("a"), "b").distinct())
+    more = stored(_confirmed(sets, rest, percent), "links")
     copies = signed.join(same, ["n_shingles", "sum_a", "sum_b"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = connected_components(links.union(more).union(copies))
     return (signed.select("doc_id", "n_shingles").distinct()

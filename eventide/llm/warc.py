@@ -20,11 +20,10 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.dataset as ds
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import corpus_table, stored
+from eventide.llm.common import corpus_table, open_folder, stored
 from eventide.session import scratch_path, ship_package
 
 #: Captures in a compressed index block.
@@ -46,10 +45,6 @@ def url_key(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)).otherwise(url)
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-
-
 def _record(page_id: int | None, url: str, payload: bytes, first_id: int | None, date: str) -> bytes:
     """One WARC record as a gzip member. A revisit names the record that holds its payload."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -100,7 +95,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
     joined = pages.withColumn("sha1", F.sha1("payload")).join(revisits, ["page_id", "sha1"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
+        system, root = open_folder(folder)
         system.create_dir(root, recursive=True)
         name, at = f"pages-{uuid.uuid4().hex}.warc.gz", 0
         with system.open_output_stream(f"{root}/{name}", compression=None) as out:
@@ -114,7 +109,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
                 yield _batch(captures, capture_schema)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
+        system, root = open_folder(folder)
         name, at, lines = f"captures-{uuid.uuid4().hex}.idx", 0, []
         with system.open_output_stream(f"{root}/{name}", compression=None) as out:
             def block() -> pa.RecordBatch:
@@ -156,7 +151,7 @@ def _stream(batch: pa.RecordBatch) -> bytes:
 
 def _ranges(folder: str, rows: list[tuple]) -> Iterator[tuple[tuple, bytes]]:
     """Each (file, offset, length, ...) with the bytes it names; a file is opened once per run of rows."""
-    system, root = _open(folder)
+    system, root = open_folder(folder)
     for name, own in groupby(rows, key=lambda r: r[0]):
         with system.open_input_file(f"{root}/{name}") as file:
             for r in own:
@@ -174,7 +169,7 @@ def look_up(urls: DataFrame, folder: str) -> DataFrame:
         keys = sorted({k for batch in batches for k in batch.column(0).to_pylist()})
         if not keys:
             return
-        system, root = _open(folder)
+        system, root = open_folder(folder)
         # Only the part of the directory between the task's first and last key.
         between = (ds.field("last_key") >= keys[0]) & (ds.field("first_key") <= keys[-1])
         blocks = ds.dataset(f"{root}/directory", filesystem=system, format="parquet", schema=place_schema).to_table(filter=between)
