@@ -9,6 +9,7 @@ the similarity.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ ROWS = 5
 #: Bands over minima plus as many over maxima. A pair at 75 % similarity is missed with probability
 #: (1 - 0.75^5)^48 = 2e-6, a closer one far less often.
 BANDS = 24
+#: Permutations per value in a band. The surplus only sharpens the estimate that decides which pairs are worth a full comparison.
+SURPLUS = 2
 
 
 def _distinct_sets(column: pa.Array, n: int) -> Iterator[list[np.ndarray]]:
@@ -36,14 +39,14 @@ def _distinct_sets(column: pa.Array, n: int) -> Iterator[list[np.ndarray]]:
         yield [np.unique(codes[a:b]) for a, b in zip(begin[:-1], begin[1:])]
 
 
-def _sign(codes: np.ndarray, steps: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+def _sign(codes: np.ndarray, steps: np.ndarray, rows: int, banded: int) -> tuple[np.ndarray, np.ndarray]:
     """One key per band (the minima of the permutations in groups of rows, then the maxima), and a byte of every value."""
     short = (codes >> np.uint64(32)).astype(np.uint32)
     low, high = np.full(len(steps), 2**32 - 1, np.uint32), np.zeros(len(steps), np.uint32)
     for at in range(0, len(short), 2048):
         under = (short[None, at:at + 2048] ^ (steps[:, None] >> np.uint32(7))) * steps[:, None]
         low, high = np.minimum(low, under.min(axis=1)), np.maximum(high, under.max(axis=1))
-    bands = np.concatenate([low, high]).astype(np.uint64).reshape(-1, rows)
+    bands = np.concatenate([low[:banded], high[:banded]]).astype(np.uint64).reshape(-1, rows)
     keys = np.arange(1, len(bands) + 1, dtype=np.uint64)
     for r in range(rows):
         keys = mix(keys + bands[:, r] * np.uint64(2 * r + 3))
@@ -61,7 +64,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 def _signatures(n: int, rows: int, bands: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = mix(np.arange(1, rows * bands + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+        steps = mix(np.arange(1, SURPLUS * rows * bands + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
         for batch in batches:
             sizes, sums, others, keys, tips = [], [], [], [], []
             for sets in _distinct_sets(batch.column(1), n):
@@ -69,7 +72,7 @@ def _signatures(n: int, rows: int, bands: int):
                     sizes.append(len(codes))
                     sums.append(codes.sum(dtype=np.uint64))
                     others.append(mix(codes).sum(dtype=np.uint64))
-                    own, tip = _sign(codes, steps, rows) if len(codes) else (np.zeros(0, np.uint64), np.zeros(0, np.uint8))
+                    own, tip = _sign(codes, steps, rows, rows * bands) if len(codes) else (np.zeros(0, np.uint64), np.zeros(0, np.uint8))
                     keys.append(own)
                     tips.append(np.pad(tip, (0, -len(tip) % 8)).view(np.int64))
             split = pa.array(np.full(len(batch), own_split(), np.int64))
@@ -117,7 +120,9 @@ def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _alike(a: str, b: str, values: int, percent: int) -> Column:
-    """Whether two signatures agree in nearly enough values: 0.15 below the threshold is five standard errors or more."""
+    """Whether two signatures agree in nearly enough values: up to 4.5 standard errors below the threshold."""
+    share = percent / 100
+    most = values * (1 - share) + 4.5 * math.sqrt(values * share * (1 - share))
     def fold(z: Column) -> Column:
         """One bit for each byte that isn't zero."""
         for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
@@ -125,7 +130,7 @@ def _alike(a: str, b: str, values: int, percent: int) -> Column:
         return F.bit_count(z)
 
     bytes_ = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda acc, z: acc + fold(z))
-    return bytes_ <= int(values * (1.15 - percent / 100))
+    return bytes_ <= int(most)
 
 
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, rows: int = ROWS,
@@ -177,7 +182,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, row
                           F.col("tips").alias("other_tips"))
     rest = (placed.where("component <> largest").join(other, "band")
             .where("component <> to and (to = largest or doc_id > b)").where(fits)
-            .where(_alike("tips", "other_tips", 2 * rows * bands, percent))
+            .where(_alike("tips", "other_tips", 2 * SURPLUS * rows * bands, percent))
             .select(F.col("doc_id").alias("a"), "b").distinct())
     more = stored(_confirmed(sets, rest, percent), "links")
     copies = signed.join(same, ["n_shingles", "sum_a", "sum_b"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
