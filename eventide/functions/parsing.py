@@ -48,7 +48,7 @@ def finite_double(c: Column | str) -> Column:
 
 def drop_one_cr(c: Column | str) -> Column:
     """Drop a single trailing carriage return."""
-    return F.regexp_replace(col_of(c), "\r$", "")
+    return F.regexp_replace(col_of(c), r"\r\z", "")
 
 
 def is_blank(c: Column | str) -> Column:

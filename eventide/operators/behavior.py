@@ -172,3 +172,14 @@ def bucket_partition(df: DataFrame, partitions: int = 6, buckets: int = 16) -> D
     """Place each row in output partition ``user_bucket(user_id)`` exactly."""
     with_bucket = df.withColumn("bucket", user_bucket(F.col("user_id"), partitions, buckets))
     return with_bucket.repartitionById(partitions, "bucket")
+
+
+def hourly_conversion(log: DataFrame) -> DataFrame:
+    """(hour, item_id, viewers, buyers): users who view an item in an hour, and those who buy it at a later second of it."""
+    kind = strip(F.col("behavior"))
+    when = {k: F.when(kind == k, F.col("epoch_s")) for k in ("pv", "buy")}
+    users = (log.where(F.col("epoch_s").isNotNull() & kind.isin("pv", "buy"))
+             .groupBy(floor_to(F.col("epoch_s"), 3600).alias("hour"), "item_id", "user_id")
+             .agg(F.min(when["pv"]).alias("seen"), F.max(when["buy"]).alias("bought")))
+    return users.where("seen is not null").groupBy("hour", "item_id").agg(
+        F.count("*").alias("viewers"), F.count_if(F.col("bought") > F.col("seen")).alias("buyers"))

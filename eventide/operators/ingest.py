@@ -18,7 +18,7 @@ BEHAVIOR_FIELDS = ("user_id", "item_id", "category_id", "behavior", "epoch_s")
 def _fields(value: Column, drop_trailing_commas: bool) -> Column:
     v = drop_one_cr(value)
     if drop_trailing_commas:
-        v = F.regexp_replace(v, ",+$", "")
+        v = F.regexp_replace(v, r",+\z", "")
     return F.transform(F.split(v, ","), lambda x: strip(x))
 
 

@@ -24,11 +24,15 @@ _UNBOUNDED = Window.unboundedPreceding
 
 
 def _join_back(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join per-bucket values back to the rows, treating null keys as equal."""
+    """Join per-bucket values back to the rows by keys that are never null.
+
+    Plain equality lets the join use the partitioning of the window before it,
+    so the rows are shuffled once.
+    """
     renamed = table
     for k in on:
         renamed = renamed.withColumnRenamed(k, f"_b_{k}")
-    cond = [rows[k].eqNullSafe(renamed[f"_b_{k}"]) for k in on]
+    cond = [rows[k] == renamed[f"_b_{k}"] for k in on]
     joined = rows.join(renamed, cond, "left")
     return joined.drop(*[f"_b_{k}" for k in on])
 

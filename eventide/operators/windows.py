@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -75,6 +75,9 @@ def window_counts(df: DataFrame, time_col: Column | str, size: int, slide: int,
     panes = (df.where(t.isNotNull())
                .groupBy(*keys, floor_to(t, pane).alias("_pane"))
                .agg(F.sum(w).alias("_n")))
+    if per_window > 2 and pane == slide:
+        return (_between_changes(panes, keys, size, slide, start, count)
+                .withColumn(end, F.col(start) + F.lit(size)).select(*keys, start, end, count))
     if per_window > 2:
         # Cluster pane counts by key and a block of time before spreading them,
         # so that the partial aggregation below combines overlapping windows.
@@ -90,6 +93,34 @@ def window_counts(df: DataFrame, time_col: Column | str, size: int, slide: int,
                   .select(*keys, start, end, count))
 
 
+def _between_changes(panes: DataFrame, keys: Sequence[str], size: int, slide: int, start: str, count: str) -> DataFrame:
+    """Count per key and window, from where counts change instead of a copy of each pane per window.
+
+    A pane adds to the first window that holds it and is taken off after the
+    last one. Running sums over these changes give the counts, and windows
+    between two changes repeat the earlier one. Each block of time starts anew,
+    so no key's history meets in one task.
+    """
+    block, pane = 4 * size, F.col("_pane")
+    first, after = pane - F.lit(size - slide), pane + F.lit(slide)
+    here = floor_to(pane, block)
+
+    def change(at: Column, n: Column) -> Column:
+        return F.struct(at.alias("at"), floor_to(at, block).alias("block"), n.alias("n"))
+
+    changes = F.array(
+        change(first, F.col("_n")),
+        F.when(floor_to(first, block) < here, change(here, F.col("_n"))),
+        F.when(floor_to(after, block) == here, change(after, -F.col("_n"))))
+    steps = (panes.select(*keys, F.explode(changes).alias("_c")).where("_c is not null")
+             .groupBy(*keys, F.col("_c.block").alias("_block"), F.col("_c.at").alias("_at")).agg(F.sum("_c.n").alias("_n")))
+    ordered = Window.partitionBy(*keys, "_block").orderBy("_at")
+    return (steps.select(*keys, F.sum("_n").over(ordered).alias(count), "_at",
+                         F.coalesce(F.lead("_at").over(ordered), F.col("_block") + F.lit(block)).alias("_next"))
+            .where(F.col(count) > 0)
+            .select(*keys, count, F.explode(F.sequence(F.col("_at"), F.col("_next") - F.lit(slide), F.lit(slide).cast("bigint"))).alias(start)))
+
+
 def to_timestamp_s(c: Column | str) -> Column:
     """Epoch seconds to a timestamp."""
     return F.timestamp_seconds(_c(c))

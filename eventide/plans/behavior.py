@@ -237,3 +237,25 @@ SELECT 'user_behavior' AS topic,
                  coalesce(CAST(epoch_s AS VARCHAR), '')) AS value
 FROM behavior_log
 """
+
+
+def item_hourly_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item and hour, the share of its viewers who buy it later within the hour."""
+    c = B.hourly_conversion(_log(spark, folder))
+    return c.select(to_timestamp_s("hour").alias("window_start"), to_timestamp_s(F.col("hour") + 3600).alias("window_end"),
+                    "item_id", "viewers", "buyers", (F.col("buyers") / F.col("viewers")).alias("conversion"))
+
+
+ITEM_HOURLY_CONVERSION_SQL = """
+WITH e AS (
+  SELECT item_id, user_id, epoch_s - ((epoch_s % 3600) + 3600) % 3600 AS hs, epoch_s, trim(behavior) AS b
+  FROM behavior_log WHERE epoch_s IS NOT NULL AND trim(behavior) IN ('pv', 'buy')
+), u AS (
+  SELECT hs, item_id, user_id, min(epoch_s) FILTER (b = 'pv') AS seen, max(epoch_s) FILTER (b = 'buy') AS bought
+  FROM e GROUP BY hs, item_id, user_id
+)
+SELECT make_timestamp(hs * 1000000) AS window_start, make_timestamp((hs + 3600) * 1000000) AS window_end, item_id,
+       count(*) AS viewers, count(*) FILTER (bought > seen) AS buyers,
+       count(*) FILTER (bought > seen) / count(*) AS conversion
+FROM u WHERE seen IS NOT NULL GROUP BY hs, item_id
+"""

@@ -102,8 +102,10 @@ def order_settlement_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per created order, its payment status and the receipt of the matched transaction."""
     status = D.order_payment_status(_orders(spark, folder))
     receipts = J.receipts_first(_receipts(spark, folder))
-    joined = status.join(receipts, "tx_id", "left")
     matched = F.col("status") == "success"
+    # Orders without a payment get a key of their own, or they would all meet in one partition.
+    key = F.when(matched, F.col("tx_id")).otherwise(F.concat(F.lit("unpaid order "), F.col("order_id").cast("string")))
+    joined = status.withColumn("key", key).join(receipts.withColumnRenamed("tx_id", "key"), "key", "left")
     return joined.select("order_id", "status", F.when(matched, F.col("tx_id")).alias("tx_id"),
                          F.when(matched, F.col("receipt_epoch_s")).alias("receipt_epoch_s"),
                          F.when(matched, F.col("pay_channel")).alias("pay_channel"))

@@ -43,7 +43,7 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, name: str,
            .option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", name)
            .option("startingOffsets", start)
-           .option("failOnDataLoss", "false")
+           .option("failOnDataLoss", "true")
            .load())
     return raw.select(
         F.col("topic"), F.col("partition").cast("int"), F.col("offset"),

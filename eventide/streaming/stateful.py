@@ -65,7 +65,8 @@ def ordered_process(stream: DataFrame, keys: Sequence[str], time_ms: str, order:
             state.remove()
         else:
             state.update((json.dumps(rule_state), json.dumps(buffer)))
-            state.setTimeoutTimestamp(max(min(wake) if wake else wm + rule.retention_ms, wm) + 1)
+            if wake:
+                state.setTimeoutTimestamp(max(min(wake), wm) + 1)
         if out:
             yield pd.DataFrame(out, columns=out_cols)
 
@@ -76,8 +77,6 @@ def ordered_process(stream: DataFrame, keys: Sequence[str], time_ms: str, order:
 class StreamRule:
     """Hooks of a rule driven by event time (all times in epoch ms)."""
 
-    retention_ms = 0
-
     def start(self, key: tuple) -> dict:
         return {}
 
@@ -126,10 +125,14 @@ class FailPairRule(StreamRule):
 
 
 class OrderTimeoutRule(StreamRule):
-    """An order's first create sets a deadline; any pay at or before it settles the order."""
+    """An order's first create sets a deadline; any pay at or before it settles the order.
+
+    What was decided stays as a small marker per order, so that a create sent
+    again, however late, never starts anew; so does a pay without a create.
+    """
 
-    def __init__(self, timeout_ms: int = 900_000, retention_ms: int = 86_400_000):
-        self.timeout, self.retention_ms = timeout_ms, retention_ms
+    def __init__(self, timeout_ms: int = 900_000):
+        self.timeout = timeout_ms
 
     def start(self, key):
         return {"order_id": key[0], "create": None, "first_pay": None, "decided": False}
@@ -157,12 +160,6 @@ class OrderTimeoutRule(StreamRule):
             return state["create"] + self.timeout
         return None
 
-    def done(self, state, watermark):
-        if state["decided"]:
-            return True
-        return state["create"] is None and state["first_pay"] is not None and \
-            watermark > state["first_pay"] + self.retention_ms
-
 
 class RisingStreamRule(StreamRule):
     """The rising-temperature rule with deadlines fired as event time passes them."""

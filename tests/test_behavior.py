@@ -15,6 +15,7 @@ CASES = [
     (P.running_unique_visitors, P.RUNNING_UNIQUE_VISITORS_SQL),
     (P.bucket_partition, P.BUCKET_PARTITION_SQL),
     (P.behavior_topic_publish, P.BEHAVIOR_TOPIC_PUBLISH_SQL),
+    (P.item_hourly_conversion, P.ITEM_HOURLY_CONVERSION_SQL),
 ]
 
 
