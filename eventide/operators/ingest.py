@@ -101,3 +101,45 @@ def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
         "method": F.when(ok, F.get(F.col("_f"), 5)),
         "url": F.when(ok, F.get(F.col("_f"), 6)),
     }).drop("_f", "_ts")
+
+
+# Declared layouts of comma-separated lines, field by field.
+ORDER_LINE = "order_id bigint, event_type string, tx_id string, epoch_s bigint"
+RECEIPT_LINE = "tx_id string, pay_channel string, epoch_s bigint"
+CLICK_LINE = "user_id bigint, ad_id bigint, province string, city string, epoch_s bigint"
+LOGIN_LINE = "user_id bigint, ip string, event_type string, epoch_s bigint"
+
+
+def parse_delimited(lines: DataFrame, layout: str, value: str = "value") -> DataFrame:
+    """Comma-separated lines to the fields of ``layout`` (text and bigint) and a reject reason.
+
+    One trailing carriage return and any trailing commas are dropped and fields
+    are trimmed. Rejected lines keep their other columns; their fields are null.
+    """
+    fields = [f.split() for f in layout.split(",")]
+    pieces = [F.get(F.col("_f"), i) for i in range(len(fields))]
+    typed = {f"_p{i}": strict_long(p) if kind == "bigint" else p for i, (p, (_, kind)) in enumerate(zip(pieces, fields))}
+    parsed = lines.withColumn("_f", _fields(F.col(value), True)).withColumns(typed)
+    unread = F.lit(False)
+    for i, (_, kind) in enumerate(fields):
+        if kind == "bigint":
+            unread = unread | F.col(f"_p{i}").isNull()
+    parsed = parsed.withColumn("reject_reason", F.when(F.col(value).isNull() | (strip(value) == ""), "empty")
+                               .when(F.size("_f") != len(fields), "field_count").when(unread, "bad_number"))
+    return parsed.withColumns({name: F.when(F.col("reject_reason").isNull(), F.col(f"_p{i}"))
+                               for i, (name, _) in enumerate(fields)}).drop("_f", *typed)
+
+
+def parse_keyed(records: DataFrame, value: str = "value") -> DataFrame:
+    """``key,time[,...]`` lines to event_key and event_time; what follows the time is ignored."""
+    parsed = records.withColumn("_f", _fields(F.col(value), False)).withColumn("_t", strict_long(F.get(F.col("_f"), 1)))
+    parsed = parsed.withColumn("reject_reason", F.when(F.col(value).isNull() | (strip(value) == ""), "empty")
+                               .when(F.size("_f") < 2, "field_count").when(F.col("_t").isNull(), "bad_number"))
+    ok = F.col("reject_reason").isNull()
+    return parsed.withColumns({"event_key": F.when(ok, F.get(F.col("_f"), 0)), "event_time": F.when(ok, F.col("_t"))}).drop("_f", "_t")
+
+
+def write_rejects(parsed: DataFrame, path: str) -> DataFrame:
+    """Write the rejected rows with their reason to ``path``; return all rows."""
+    parsed.where(F.col("reject_reason").isNotNull()).write.parquet(path)
+    return parsed

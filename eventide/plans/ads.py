@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import strip
 from eventide.operators import detect as D
+from eventide.operators.journeys import credit_purchases
 from eventide.operators.windows import to_timestamp_s, window_counts
 from eventide.session import scratch_path, use_utc
 from eventide.sources.tables import read_table
@@ -70,13 +71,35 @@ SELECT user_id, ad_id, day, epoch_s AS warn_epoch_s, 'Click over 100 times today
 """
 
 
-def ad_clicks_capped_by_province(spark: SparkSession, folder: str) -> DataFrame:
-    """Province counts over clicks that pass the daily cap; warnings go to a side output."""
+def ad_clicks_capped_by_province(spark: SparkSession, folder: str, warnings: str | None = None) -> DataFrame:
+    """Province counts over clicks that pass the daily cap; warnings go to the folder ``warnings`` (a fresh one if not given)."""
     clicks = _clicks(spark, folder)
     numbered = D.click_numbers(clicks)
-    D.click_blacklist_warnings(clicks).write.parquet(scratch_path(spark, "click_blacklist_warnings"))
+    D.click_blacklist_warnings(clicks).write.parquet(warnings or scratch_path(spark, "click_blacklist_warnings"))
     return province_counts(numbered.where(F.col("n") <= 100).select(*clicks.columns))
 
 
 AD_CLICKS_CAPPED_BY_PROVINCE_SQL = _NUMBERED.replace("FROM ad_clicks", "FROM ad_clicks") + \
     ", passed AS (SELECT * FROM n WHERE n <= 100)" + _PROVINCE.format(src="passed").replace("WITH b AS", ", b AS")
+
+
+def ad_purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad: its clicks, the purchases credited to them and their buyers."""
+    clicks = _clicks(spark, folder)
+    log = read_table(spark, folder, "behavior_log")
+    bought = log.where(F.col("epoch_s").isNotNull() & (strip("behavior") == "buy")).select("user_id", "item_id", "epoch_s").distinct()
+    credited = credit_purchases(clicks, bought).where("click is not null").groupBy(F.col("click.ad_id").alias("ad_id")).agg(
+        F.count("*").alias("purchases"), F.countDistinct("user_id").alias("buyers"))
+    return (clicks.groupBy("ad_id").agg(F.count("*").alias("clicks")).join(credited, "ad_id", "left")
+            .na.fill(0, ["purchases", "buyers"]).select("ad_id", "clicks", "purchases", "buyers"))
+
+
+AD_PURCHASE_ATTRIBUTION_SQL = """
+WITH p AS (SELECT DISTINCT user_id, item_id, epoch_s FROM behavior_log WHERE epoch_s IS NOT NULL AND trim(behavior) = 'buy'),
+c AS (
+  SELECT p.user_id, p.item_id, p.epoch_s, arg_max(a.ad_id, (a.epoch_s, a.line_no)) AS ad_id
+  FROM p JOIN ad_clicks a ON a.user_id = p.user_id AND a.epoch_s BETWEEN p.epoch_s - 86400 AND p.epoch_s GROUP BY ALL
+), n AS (SELECT ad_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers FROM c GROUP BY ad_id)
+SELECT a.ad_id, a.clicks, coalesce(purchases, 0) AS purchases, coalesce(buyers, 0) AS buyers
+FROM (SELECT ad_id, count(*) AS clicks FROM ad_clicks GROUP BY ad_id) a LEFT JOIN n USING (ad_id)
+"""

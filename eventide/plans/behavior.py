@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import behavior as B
+from eventide.operators import journeys as J
 from eventide.operators.ranking import leaderboard_report as _report
 from eventide.operators.windows import to_timestamp_s
 from eventide.session import use_utc
@@ -259,3 +260,23 @@ SELECT make_timestamp(hs * 1000000) AS window_start, make_timestamp((hs + 3600)
        count(*) FILTER (bought > seen) / count(*) AS conversion
 FROM u WHERE seen IS NOT NULL GROUP BY hs, item_id
 """
+
+
+def visitor_retention_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users first seen on a day, how many are active each number of days later."""
+    r = J.daily_retention(_log(spark, folder))
+    return r.select(F.to_date(to_timestamp_s(F.col("cohort") * J.DAY_S)).alias("cohort_day"), "days_later", "cohort_users",
+                    "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+VISITOR_RETENTION_DAILY_SQL = """
+WITH a AS (
+  SELECT DISTINCT user_id, (epoch_s - ((epoch_s % 86400) + 86400) % 86400) // 86400 AS d
+  FROM behavior_log WHERE epoch_s IS NOT NULL
+), f AS (SELECT user_id, min(d) AS c FROM a GROUP BY user_id),
+n AS (SELECT c, count(*) AS cohort_users FROM f GROUP BY c),
+x AS (SELECT c, CAST(d - c AS INTEGER) AS days_later, count(*) AS active_users FROM a JOIN f USING (user_id) GROUP BY ALL)
+SELECT CAST(make_timestamp(c * 86400000000) AS DATE) AS cohort_day, days_later, cohort_users, active_users,
+       active_users / cohort_users AS retention
+FROM x JOIN n USING (c)
+"""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.journeys import funnel
 from eventide.operators.process import window_apply
 from eventide.operators.windows import to_timestamp_ms, window_counts
 from eventide.session import use_utc
@@ -76,3 +77,32 @@ def window_apply_demo(spark: SparkSession, folder: str) -> DataFrame:
     rows = _events(spark, folder).select("channel", "behavior", "user_id", "epoch_ms")
     return window_apply(rows, "epoch_ms", 3_600_000, channel_hour_profile, CHANNEL_HOUR_SCHEMA,
                         keys=["channel"])
+
+
+FUNNEL = ("BROWSE", "CLICK", "INSTALL", "PURCHASE")
+
+
+def channel_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel, how many users browse, then click, then install, then purchase."""
+    counts = funnel(read_table(spark, folder, "marketing_events"), FUNNEL)
+    start = F.max("users").over(Window.partitionBy("channel"))
+    return counts.select("channel", "step", "behavior", "users", (F.col("users") / start).alias("share"))
+
+
+CHANNEL_FUNNEL_SQL = """
+WITH m AS (SELECT DISTINCT user_id, channel, trim(behavior) AS b, epoch_ms AS t FROM marketing_events),
+s1 AS (SELECT user_id, channel, min(t) AS t FROM m WHERE b = 'BROWSE' GROUP BY ALL),
+s2 AS (SELECT m.user_id, m.channel, min(m.t) AS t FROM m JOIN s1 s ON m.user_id = s.user_id
+       AND m.channel IS NOT DISTINCT FROM s.channel AND m.t >= s.t WHERE b = 'CLICK' GROUP BY ALL),
+s3 AS (SELECT m.user_id, m.channel, min(m.t) AS t FROM m JOIN s2 s ON m.user_id = s.user_id
+       AND m.channel IS NOT DISTINCT FROM s.channel AND m.t >= s.t WHERE b = 'INSTALL' GROUP BY ALL),
+s4 AS (SELECT m.user_id, m.channel, min(m.t) AS t FROM m JOIN s3 s ON m.user_id = s.user_id
+       AND m.channel IS NOT DISTINCT FROM s.channel AND m.t >= s.t WHERE b = 'PURCHASE' GROUP BY ALL),
+u AS (SELECT channel, 1 AS step FROM s1 UNION ALL SELECT channel, 2 FROM s2
+      UNION ALL SELECT channel, 3 FROM s3 UNION ALL SELECT channel, 4 FROM s4),
+c AS (SELECT DISTINCT channel FROM s1),
+k AS (SELECT * FROM (VALUES (1, 'BROWSE'), (2, 'CLICK'), (3, 'INSTALL'), (4, 'PURCHASE')) v(step, behavior)),
+n AS (SELECT c.channel, k.step, k.behavior, count(u.step) AS users FROM c CROSS JOIN k
+      LEFT JOIN u ON u.step = k.step AND u.channel IS NOT DISTINCT FROM c.channel GROUP BY ALL)
+SELECT channel, step, behavior, users, users / max(users) OVER (PARTITION BY channel) AS share FROM n
+"""

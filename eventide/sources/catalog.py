@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from eventide.session import scratch_path
 
@@ -28,3 +30,22 @@ def catalog_write(df: DataFrame, name: str, mode: str = "overwrite") -> None:
 def catalog_scan(spark: SparkSession, name: str) -> DataFrame:
     """Every row of catalog table ``name``."""
     return spark.table(name)
+
+
+def merge_days(rows: DataFrame, name: str, keys: Sequence[str], newest: Column, day: str = "day") -> None:
+    """Merge ``rows`` into table ``name``, partitioned by ``day``: one row per ``keys``, the rest by the aggregate ``newest``.
+
+    Only the days that ``rows`` touch are rewritten. Loading rows again changes
+    nothing, provided that ``newest`` is a minimum, a maximum or the like.
+    """
+    spark = rows.sparkSession
+    columns = [c for c in rows.columns if c != day] + [day]
+    if not spark.catalog.tableExists(name):
+        rows.select(*columns).limit(0).write.partitionBy(day).format("parquet").saveAsTable(name)
+    touched = spark.table(name).join(rows.select(day).distinct(), day, "left_semi")
+    merged = rows.select(*columns).union(touched.select(*columns)).groupBy(*keys).agg(newest).select(*columns)
+    # A table can't be read and replaced in one go, so the merged days are written aside first.
+    aside = scratch_path(spark, "merged-days")
+    merged.write.parquet(aside)
+    (spark.read.schema(merged.schema).parquet(aside).repartition(day, keys[0]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").insertInto(name))
