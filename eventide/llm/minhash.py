@@ -176,12 +176,14 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, row
     largest = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("kinds")).where("kinds > 1")
     placed = placed.join(largest.select("band", F.col("most.component").alias("largest")), "band")
-    placed = stored(placed.join(signed.select("doc_id", "tips"), "doc_id"), "mixed-bands")
+    placed = stored(placed.join(signed.select("doc_id", "bands", "tips"), "doc_id").where("array_contains(bands, band)"), "mixed-bands")
     # Members of a band's largest component need no comparison with each other, only with the rest.
     other = placed.select("band", F.col("doc_id").alias("b"), F.col("size").alias("pivot_size"), F.col("component").alias("to"),
-                          F.col("tips").alias("other_tips"))
+                          F.col("bands").alias("other_bands"), F.col("tips").alias("other_tips"))
     rest = (placed.where("component <> largest").join(other, "band")
             .where("component <> to and (to = largest or doc_id > b)").where(fits)
+            # Two documents often share several bands; the first one that they share proposes the pair.
+            .where("band = array_intersect(bands, other_bands)[0]")
             .where(_alike("tips", "other_tips", 2 * SURPLUS * rows * bands, percent))
             .select(F.col("doc_id").alias("a"), "b").distinct())
     more = stored(_confirmed(sets, rest, percent), "links")
