@@ -84,10 +84,14 @@ def hourly_visitor_bitmap(view_rows: DataFrame, bits: int = 29) -> DataFrame:
                   .withColumn("window_end", F.col("window_start") + HOUR))
 
 
-def hourly_visitors_approx(view_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per hour (fixed memory per hour)."""
+def hourly_visitors_approx(view_rows: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimate of distinct users per hour from a theta sketch of 2^log_size entries.
+
+    The count is exact up to that many users; above, its standard error is
+    2^(-log_size / 2), 0.8 % by default.
+    """
     return (_hour(view_rows).groupBy("window_start")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors_estimate"))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_size)).cast("double").alias("visitors_estimate"))
             .withColumn("window_end", F.col("window_start") + HOUR))
 
 

@@ -191,7 +191,7 @@ def unique_visitors_bitmap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog estimate of viewers per hour, within about 1% relative error."""
+    """Viewers per hour, exact up to 16,384 and estimated with 0.8 % standard error above."""
     uv = B.hourly_visitors_approx(B.views(_log(spark, folder)))
     return uv.select(*_hour_bounds(uv), "visitors_estimate")
 
