@@ -18,6 +18,8 @@ from eventide.operators import sequence
 
 CELL = ["row_key", "family", "qualifier"]
 SEQ_BUCKET = 1 << 20
+#: Up to so many dropped families are broadcast.
+FEW_FAMILIES = 10_000
 
 
 def current(cells: DataFrame) -> DataFrame:
@@ -86,12 +88,21 @@ def _deletes(mutations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return rows, fams, drops
 
 
+def _by_family(dropped: DataFrame) -> DataFrame:
+    """``dropped``, one row per family, ready to join with cells.
+
+    A family may hold a third of all cells, so joining must not shuffle on it.
+    The rows are broadcast if a count shows that they are few.
+    """
+    return F.broadcast(dropped) if dropped.limit(FEW_FAMILIES + 1).count() <= FEW_FAMILIES else dropped
+
+
 def delete(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     """Stored rows not removed by a row, row-family or whole-family delete (all versions)."""
     rows, fams, drops = _deletes(mutations)
     kept = cells.join(rows.select("row_key").distinct(), "row_key", "left_anti")
     kept = kept.join(fams.select("row_key", "family").distinct(), ["row_key", "family"], "left_anti")
-    return kept.join(drops.select("family").distinct(), "family", "left_anti").select(*cells.columns)
+    return kept.join(_by_family(drops.select("family").distinct()), "family", "left_anti").select(*cells.columns)
 
 
 def get(cells: DataFrame, keys: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
@@ -140,7 +151,7 @@ def apply_changes(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     universe = current(cells).withColumn("_stored", F.lit(True)).join(
         ops.select(*CELL).distinct(), CELL, "full_outer")
     reset = (universe.join(last_row, "row_key", "left").join(last_fam, ["row_key", "family"], "left")
-                     .join(last_drop, "family", "left")
+                     .join(_by_family(last_drop), "family", "left")
                      .withColumn("_del", F.greatest("_dr", "_df", "_dd"))
                      .drop("_dr", "_df", "_dd"))
 

@@ -11,6 +11,7 @@ from eventide.operators.ranking import leaderboard_report as _report
 from eventide.operators.windows import to_timestamp_s
 from eventide.session import use_utc
 from eventide.sinks.topics import to_messages
+from eventide.sources.catalog import catalog_scan, catalog_write
 from eventide.sources.tables import read_table
 
 # One day of the log: 2024-03-05 00:00:00 to 23:59:59 UTC, both ends included.
@@ -23,11 +24,12 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "behavior_log")
 
 
-def hot_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Top three viewed items per one-hour window sliding by five minutes."""
+def hot_items(spark: SparkSession, folder: str, table: str = "hot_items") -> DataFrame:
+    """Top three viewed items per one-hour window sliding by five minutes, written to the catalog table ``table``."""
     top = B.hot_items(B.views(_log(spark, folder)))
-    return top.select(to_timestamp_s("window_end").alias("window_end"),
-                      F.col("rank").cast("int").alias("rank"), "item_id", "view_count")
+    catalog_write(top.select(to_timestamp_s("window_end").alias("window_end"),
+                             F.col("rank").cast("int").alias("rank"), "item_id", "view_count"), table)
+    return catalog_scan(spark, table)
 
 
 HOT_ITEMS_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,16 +15,18 @@ def catalog_write(df: DataFrame, name: str, mode: str = "overwrite") -> None:
 
     ``overwrite`` creates or replaces it, ``append`` adds rows, ``ignore``
     leaves an existing table unchanged and ``error`` refuses one. Column
-    names and types are kept as declared.
+    names and types are kept as declared. The files of a replaced table stay in
+    the warehouse until its owner removes them.
     """
     if mode not in ("overwrite", "append", "ignore", "error"):
         raise ValueError(f"unknown mode {mode!r}")
     writer = df.write.mode(mode).format("parquet")
     exists = df.sparkSession.catalog.tableExists(name)
     if mode == "overwrite" or not exists:
-        # A new or replaced table gets its own fresh folder below the shared
-        # checkpoint root, so files left by another session never collide.
-        writer = writer.option("path", scratch_path(df.sparkSession, f"table-{name}"))
+        # Each new or replaced table gets a fresh folder in the warehouse, so that
+        # neither files left by another session nor readers of the old rows are in the way.
+        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        writer = writer.option("path", f"{warehouse}/{name}-{uuid.uuid4().hex[:12]}")
     writer.saveAsTable(name)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import drop_one_cr
-from eventide.operators.applog import documents
+from eventide.operators.applog import documents, flatten_body
 from eventide.streaming.stateful import OrderTimeoutRule
 
 
@@ -40,3 +40,15 @@ def test_old_payment_settles_a_late_create():
     rule.event(state, {"event_type": "create", "t_ms": 48 * 3_600_000}, alerts.append)
     rule.advance(state, 10**12, alerts.append)
     assert not alerts
+
+
+def test_numbers_keep_their_text(spark):
+    # Made up: numbers as texts write them, beside strings that look like numbers or hold quotes.
+    body = r'{"a":1.0,"b":1.50,"c":1e3,"d":"2.50","e":"say \"7.0\", ","f":[1.10,"3.0",{"g":-0.0}],"h":{"i":12345678901234567890.10},"j":null,"k":true}'
+    lines = spark.createDataFrame([("x", 1, "INFO  - " + body), ("x", 2, 'INFO  - {"a":01}'), ("x", 3, 'INFO  - {"a":"' + "1-\\\\" * 20_000 + '","b":5}')],
+                                  "path string, line_no long, line string")
+    found = {(r.line_no, r.key_path): r.value for r in flatten_body(lines).collect()}
+    assert found.pop((3, "a")) == "1-\\" * 20_000 and found.pop((3, "b")) == "5"
+    assert {k: v for (_, k), v in found.items()} == {
+        "a": "1.0", "b": "1.50", "c": "1e3", "d": "2.50", "e": 'say "7.0", ', "f": '[1.10,"3.0",{"g":-0.0}]',
+        "h.i": "12345678901234567890.10", "j": None, "k": "true"}
