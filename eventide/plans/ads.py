@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import strip
@@ -18,10 +18,14 @@ def _clicks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ad_clicks")
 
 
-def province_counts(clicks: DataFrame, size: int = 3600, slide: int = 5) -> DataFrame:
-    """Clicks per trimmed province and sliding window; the end is written as UTC text."""
+def province_counts(clicks: DataFrame, size: int = 3600, slide: int = 5, weight: Column | None = None) -> DataFrame:
+    """Clicks per trimmed province and sliding window; the end is written as UTC text.
+
+    A row counts as ``weight`` clicks, by default one. While a stream still adds
+    rows, windows that end after its newest row are incomplete.
+    """
     rows = clicks.withColumn("province", strip("province"))
-    counts = window_counts(rows, "epoch_s", size, slide, keys=["province"], count="click_count")
+    counts = window_counts(rows, "epoch_s", size, slide, keys=["province"], count="click_count", weight=weight)
     return counts.select(F.date_format(to_timestamp_s("window_end"), "yyyy-MM-dd HH:mm:ss").alias("window_end"),
                          "province", "click_count")
 

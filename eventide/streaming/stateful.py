@@ -61,7 +61,7 @@ def ordered_process(stream: DataFrame, keys: Sequence[str], time_ms: str, order:
         pending = rule.next_deadline(rule_state)
         if pending is not None:
             wake.append(pending)
-        if not wake and rule.done(rule_state, wm):
+        if not buffer and rule.done(rule_state, wm):
             state.remove()
         else:
             state.update((json.dumps(rule_state), json.dumps(buffer)))
@@ -197,6 +197,28 @@ class RisingStreamRule(StreamRule):
         return state["deadline"]
 
 
+class ClickCapRule(StreamRule):
+    """The first ``limit`` clicks of a user on an ad pass each UTC day; the next one gives a warning."""
+
+    def __init__(self, limit: int = 100):
+        self.limit = limit
+
+    def start(self, key):
+        return {"day": key[-1], "n": 0}
+
+    def event(self, state, row, emit):
+        state["n"] += 1
+        if state["n"] <= self.limit + 1:
+            outcome = "passed" if state["n"] <= self.limit else "warning"
+            emit({"outcome": outcome} | {c: row[c] for c in ("user_id", "ad_id", "province", "epoch_s")})
+
+    def next_deadline(self, state):
+        return (state["day"] + 1) * 86_400_000
+
+    def done(self, state, watermark):
+        return watermark > self.next_deadline(state)
+
+
 class ReconcileRule(StreamRule):
     """A transaction's first payment and first receipt pair up when at most ``tolerance`` ms apart.
 
