@@ -30,6 +30,8 @@ ROWS = 5
 BANDS = 24
 #: Permutations per value in a band. The surplus only sharpens the estimate that decides which pairs are worth a full comparison.
 SURPLUS = 2
+#: Parts in which the copies of one set are dealt.
+PARTS = 64
 
 
 def _distinct_sets(column: pa.Array, n: int) -> Iterator[list[np.ndarray]]:
@@ -154,7 +156,11 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, row
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     signed = stored(docs.mapInArrow(_signatures(n, rows, bands), "doc_id bigint, split bigint, n_shingles bigint, sum_a bigint, "
                                     "sum_b bigint, bands array<bigint>, tips array<bigint>"), "signatures").where("doc_id is not null")
-    same = signed.where("n_shingles > 0").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("doc_id").alias("first_id"))
+    # One set may be that of a third of all documents, so what joins with its members is dealt in parts.
+    one_set = ["n_shingles", "sum_a", "sum_b"]
+    parted = signed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+    parts = parted.where("n_shingles > 0").groupBy(*one_set, "part").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+    same = parts.groupBy(*one_set).agg(F.min("least").alias("first_id"), F.sum("rows").alias("rows"))
     firsts = signed.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     members = firsts.select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -187,7 +193,8 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, row
             .where(_alike("tips", "other_tips", 2 * SURPLUS * rows * bands, percent))
             .select(F.col("doc_id").alias("a"), "b").distinct())
     more = stored(_confirmed(sets, rest, percent), "links")
-    copies = signed.join(same, ["n_shingles", "sum_a", "sum_b"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    repeated = parts.drop("rows").join(same.where("rows > 1"), one_set).select(*one_set, "part", "first_id")
+    copies = parted.join(repeated, [*one_set, "part"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = connected_components(links.union(more).union(copies))
     return (signed.select("doc_id", "n_shingles").distinct()
             .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
