@@ -1,9 +1,11 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
-
-The n-grams of every benchmark item are counted over the whole corpus. An
-item's rarer half are its seeds; where a seed occurs in a document, the words
-around it are aligned with the item, so edited and partly reworded copies score
-by what they still share.
+"""Benchmark decontamination: word pairs as seeds, then Smith-Waterman alignment.
+
+Every two neighbouring words of a benchmark item are a seed. Where one occurs in
+a document, the words around it are aligned with the item, so edited and partly
+reworded copies score by what they still share. No seed is left out for being
+common or rare: an edited copy may keep any of them. Most places share too few
+words with the item to reach the wanted score, which a bit set per place shows
+before anything is aligned.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from eventide.llm.common import corpus_table
 from eventide.llm.wordhash import ALPHANUMERIC, shingles, text_slices, words
 from eventide.session import ship_package
 
-SEED_WORDS = 3
+SEED_WORDS = 2
+#: Fewer matching words than this can't be told from ordinary text, however short the item.
+LEAST_WORDS = 3
 #: Share of the best possible alignment score from which a passage counts as a copy.
 SIMILARITY = 0.5
 MATCH, MISMATCH, GAP = 2, 1, 1
@@ -29,23 +33,43 @@ BLOCK_BYTES = 16 << 20
 _SIEVE = 1 << 22
 
 
+@dataclass
+class Sketch:
+    """Bits for the words of one item, from which follows how many of its words a place can hold at most."""
+
+    words: np.ndarray
+    bits: np.ndarray
+    levels: list[tuple[int, np.uint64]]
+
+    @staticmethod
+    def of(item: np.ndarray) -> Sketch:
+        own, times = np.unique(item, return_counts=True)
+        bits = np.uint64(1) << (np.arange(len(own)) % 64).astype(np.uint64)
+        held = np.bincount(np.arange(len(own)) % 64, times, 64).astype(int)
+        steps = [0, *np.unique(held[held > 0]).tolist()]
+        return Sketch(own, bits, [(b - a, np.bitwise_or.reduce(bits[:64][held[:len(bits[:64])] >= b])) for a, b in zip(steps[:-1], steps[1:])])
+
+    def most(self, there: np.ndarray) -> np.ndarray:
+        """How many words of the item can be where these bits were found."""
+        return sum(n * np.bitwise_count(there & mask).astype(np.int64) for n, mask in self.levels)
+
+
 @dataclass
 class Seeds:
-    """Sorted n-gram hashes with the item and word position that each stands for, and the items' words."""
+    """Sorted n-gram hashes with the item and word position that each stands for, and the items' words.
+
+    ``texts`` holds words as positions in ``vocabulary``, the sorted hashes of all words of the items.
+    """
 
     grams: np.ndarray
     items: np.ndarray
     at: np.ndarray
     texts: list[np.ndarray]
+    sketches: list[Sketch]
     ids: list[int]
+    vocabulary: np.ndarray
     sieve: np.ndarray
 
-    @staticmethod
-    def of(grams: np.ndarray, items: np.ndarray, at: np.ndarray, texts: list[np.ndarray], ids: list[int]) -> Seeds:
-        order, sieve = np.argsort(grams, kind="stable"), np.zeros(_SIEVE, bool)
-        sieve[grams & np.uint64(_SIEVE - 1)] = True
-        return Seeds(grams[order], items[order], at[order], texts, ids, sieve)
-
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(position in grams, row of this table) of every occurrence of a seed."""
         there = np.flatnonzero(self.sieve[grams & np.uint64(_SIEVE - 1)])
@@ -53,6 +77,12 @@ class Seeds:
         n = high - low
         return np.repeat(there, n), np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Position of each word in the vocabulary, or its length for other words."""
+        at = np.searchsorted(self.vocabulary, hashes)
+        known = self.vocabulary[np.minimum(at, len(self.vocabulary) - 1)] == hashes
+        return np.where(known, at, len(self.vocabulary))
+
 
 def _all_seeds(items: list[tuple[int, str | None]]) -> Seeds:
     texts, ids, grams, owner, at = [], [], [], [], []
@@ -60,48 +90,29 @@ def _all_seeds(items: list[tuple[int, str | None]]) -> Seeds:
         _, _, hashes, first = words(data, offsets, ALPHANUMERIC)
         codes, begin = shingles(hashes, first, SEED_WORDS)
         for i in range(rows_to - rows_from):
-            if first[i + 1] - first[i] >= SEED_WORDS:
+            if first[i + 1] - first[i] >= LEAST_WORDS:
                 grams.append(codes[begin[i]:begin[i + 1]])
                 owner.append(np.full(len(grams[-1]), len(texts)))
                 at.append(np.arange(len(grams[-1])))
                 texts.append(hashes[first[i]:first[i + 1]])
                 ids.append(items[rows_from + i][0])
-    joined = [np.concatenate(x) if x else np.zeros(0, t) for x, t in ((grams, np.uint64), (owner, np.int64), (at, np.int64))]
-    return Seeds.of(*joined, texts, ids)
+    grams, owner, at, every = (np.concatenate(x) if x else np.zeros(0, t) for x, t in (
+        (grams, np.uint64), (owner, np.int64), (at, np.int64), (texts, np.uint64)))
+    order, sieve, vocabulary = np.argsort(grams, kind="stable"), np.zeros(_SIEVE, bool), np.unique(every)
+    sieve[grams & np.uint64(_SIEVE - 1)] = True
+    texts = [np.searchsorted(vocabulary, t).astype(np.int32) for t in texts]
+    return Seeds(grams[order], owner[order], at[order], texts, [Sketch.of(t) for t in texts], ids, vocabulary, sieve)
 
 
 def _grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, words, first word per text, n-grams, word where each n-gram begins)."""
-    for row, _, data, offsets in text_slices(column):
+    for row, _, data, offsets in text_slices(column, 2 << 20):
         _, _, hashes, first = words(data, offsets, ALPHANUMERIC)
         codes, begin = shingles(hashes, first, SEED_WORDS)
         start = np.repeat(first[:-1] - begin[:-1], np.diff(begin)) + np.arange(len(codes))
         yield row, hashes, first, codes, start
 
 
-def _rare(docs: DataFrame, seeds: Seeds) -> Seeds:
-    """Keep each item's n-grams that are no more frequent in the corpus than its median one."""
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, table = np.zeros(len(shared.value.grams), np.int64), shared.value
-        for batch in batches:
-            for _, _, _, codes, _ in _grams(batch.column(0)):
-                own += np.bincount(table.hits(codes)[1], minlength=len(own))
-        used = np.flatnonzero(own)
-        yield pa.record_batch([pa.array(used), pa.array(own[used])], names=["seed", "n"])
-
-    found = docs.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-    n = np.zeros(len(seeds.grams), np.int64)
-    n[found["seed"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    keep = np.zeros(len(n), bool)
-    order = np.argsort(seeds.items, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(seeds.items[order])) + 1):
-        if len(own):
-            keep[own] = n[own] <= np.median(n[own])
-    return Seeds.of(seeds.grams[keep], seeds.items[keep], seeds.at[keep], seeds.texts, seeds.ids)
-
-
 def align(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Best local alignment of the item's words with each row of ``windows``, as a share of a perfect copy's score."""
     steps = np.arange(windows.shape[1], dtype=np.int32) * GAP
@@ -115,35 +126,52 @@ def align(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return best / (MATCH * len(item))
 
 
+def _places(seeds: Seeds, codes: np.ndarray, start: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(item, texts, blocks) of all places worth a look: the item would begin in this block of item lengths."""
+    where, which = seeds.hits(codes)
+    at, item = start[where], seeds.items[which]
+    text = np.searchsorted(first, at, "right") - 1
+    block = (at - seeds.at[which] - first[text]) // np.array([len(t) for t in seeds.texts])[item]
+    # Blocks begin at -1, so each text has room for two more than it has words.
+    room = first + 2 * np.arange(len(first))
+    found = np.unique(item * room[-1] + room[text] + block + 1)
+    for own in np.split(found, np.flatnonzero(np.diff(found // room[-1])) + 1):
+        if len(own):
+            place = own % room[-1]
+            text = np.searchsorted(room, place, "right") - 1
+            yield int(own[0] // room[-1]), text, place - room[text] - 1
+
+
 def _leaks(column: pa.Array, seeds: Seeds, similarity: float) -> Iterator[tuple[int, int, float]]:
     """(row, item id, similarity) of every text and item that align well enough."""
+    other, longest = len(seeds.vocabulary), max(len(t) for t in seeds.texts)
+    bits = np.zeros(other + 1, np.uint64)
     for row, hashes, first, codes, start in _grams(column):
-        where, which = seeds.hits(codes)
-        if not len(where):
-            continue
-        at = start[where]
-        text = np.searchsorted(first, at, "right") - 1
-        item = seeds.items[which]
-        size = np.array([len(t) for t in seeds.texts])[item]
-        # A window of three item lengths around the place where the item would begin.
-        block = (at - seeds.at[which] - first[text]) // size
-        found = np.unique(np.stack([item, text, block]), axis=1)
-        for own in np.split(found, np.flatnonzero(np.diff(found[0])) + 1, axis=1):
-            words_ = seeds.texts[own[0, 0]]
+        numbers = np.concatenate([np.full(2 * longest, other), seeds.numbers(hashes), np.full(4 * longest, other)])
+        for item, texts, blocks in _places(seeds, codes, start, first):
+            words_ = seeds.texts[item]
             m = len(words_)
+            enough = max(similarity, LEAST_WORDS / m)
+            sketch = seeds.sketches[item]
+            # A copy that scores half has at most as many words put in as the item has, so it ends within two lengths.
+            around = np.lib.stride_tricks.sliding_window_view(numbers[2 * (longest - m):], 4 * m)
+            begin = first[texts] + (blocks + 1) * m
+            bits[sketch.words] = sketch.bits
+            there = [np.bitwise_or.reduce(bits.take(around[begin[i:i + 512]]), axis=1) for i in range(0, len(begin), 512)]
+            bits[sketch.words] = 0
+            likely = sketch.most(np.concatenate(there)) / m >= enough
+            texts, begin = texts[likely], begin[likely]
             best: dict[int, float] = {}
-            for some in range(0, own.shape[1], 4096):
-                part = own[:, some:some + 4096]
-                places = (first[part[1]] + (part[2] - 1) * m)[:, None] + np.arange(3 * m)
-                inside = (places >= first[part[1]][:, None]) & (places < first[part[1] + 1][:, None])
-                windows = np.where(inside, hashes[np.clip(places, 0, len(hashes) - 1)], np.uint64(0))
-                for t, score in zip(part[1], align(words_, windows)):
+            for i in range(0, len(texts), 4096):
+                text, places = texts[i:i + 4096], begin[i:i + 4096, None] - 2 * m + np.arange(4 * m)
+                inside = (places >= first[text][:, None]) & (places < first[text + 1][:, None])
+                for t, score in zip(text, align(words_, np.where(inside, around[begin[i:i + 4096]], other))):
                     best[int(t)] = max(best.get(int(t), 0.0), float(score))
-            yield from ((row + t, seeds.ids[own[0, 0]], s) for t, s in best.items() if s >= similarity)
+            yield from ((row + t, seeds.ids[item], s) for t, s in best.items() if s >= enough)
 
 
-def seed_blocks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Seeds]:
-    """Rare seeds of ``benchmark(item_id, text)``, one bounded block of items after another."""
+def seed_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Seeds]:
+    """Seeds of ``benchmark(item_id, text)``, one bounded block of items after another."""
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes
@@ -151,7 +179,7 @@ def seed_blocks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i).collect()
         seeds = _all_seeds([(r.item_id, r.text) for r in own])
         if seeds.texts:
-            yield _rare(docs, seeds)
+            yield seeds
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -160,12 +188,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     One row per document row and item. Words are letters and digits, case
     apart. Null and empty texts hold nothing; items of fewer than three words
     can't be told from ordinary text and are not searched for; repeated rows are
-    each reported; other columns are ignored.
+    each reported; other columns are ignored. A copy is found if any two
+    neighbouring words of the item are still together.
     """
     spark = docs.sparkSession
     ship_package(spark)
     out = None
-    for seeds in seed_blocks(docs, benchmark):
+    for seeds in seed_blocks(benchmark):
         shared = spark.sparkContext.broadcast(seeds)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -184,8 +213,8 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     """The rows of ``docs`` that hold no copy of a benchmark item, with all their columns."""
     spark = docs.sparkSession
     ship_package(spark)
-    source, at = docs, docs.columns.index("text")
-    for seeds in seed_blocks(source, benchmark):
+    at = docs.columns.index("text")
+    for seeds in seed_blocks(benchmark):
         shared = spark.sparkContext.broadcast(seeds)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
