@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -60,14 +62,41 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_round
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
+_CORES = "spark.sql.leafNodeDefaultParallelism"
+_CUTS = (_CORES, "spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionNum", "spark.sql.files.maxPartitionBytes",
+         "spark.sql.files.openCostInBytes")
+
+
+@contextmanager
+def same_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside, every pass over a stored table is cut into the same scan tasks.
+
+    Spark derives the size of a split from the cores registered when a pass
+    begins, so an executor that comes or goes would move rows to other tasks.
+    The number found on entry holds for all passes. Fails if a setting that
+    decides the cuts was changed meanwhile, since the results could be wrong.
+    """
+    before = spark.conf.get(_CORES, None)
+    if before is None:
+        spark.conf.set(_CORES, spark.sparkContext.defaultParallelism)
+    held = [spark.conf.get(key, None) for key in _CUTS]
+    try:
+        yield
+        if held != [spark.conf.get(key, None) for key in _CUTS]:
+            raise RuntimeError("the settings for splitting files changed between two passes over one table")
+    finally:
+        if before is None:
+            spark.conf.unset(_CORES)
+
+
 def deal_by_split(info: DataFrame, name: str) -> str:
     """Write ``info`` (with a column ``split``) so that each scan task finds its own rows in one folder.
 
     Lets a second pass over a stored table use facts about its rows without
     shuffling the table: ``split`` is the number of the scan task that read the
-    row in the first pass, see ``own_split``. Both passes must read the same
-    columns of the same files, and the second must be stored before it is
-    combined with other data.
+    row in the first pass, see ``own_split``. Both passes must run inside one
+    ``same_splits`` and read the same columns of the same files, and the second
+    must be stored before it is combined with other data.
     """
     path = scratch_path(info.sparkSession, name)
     info.repartition("split").write.partitionBy("split").parquet(path)

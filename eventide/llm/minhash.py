@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import connected_components, corpus_table, deal_by_split, own_split, split_rows, stored
+from eventide.llm.common import connected_components, corpus_table, deal_by_split, own_split, same_splits, split_rows, stored
 from eventide.llm.wordhash import mix, shingles, text_slices, words
 from eventide.session import ship_package
 
@@ -154,20 +154,23 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, row
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    signed = stored(docs.mapInArrow(_signatures(n, rows, bands), "doc_id bigint, split bigint, n_shingles bigint, sum_a bigint, "
-                                    "sum_b bigint, bands array<bigint>, tips array<bigint>"), "signatures").where("doc_id is not null")
-    # One set may be that of a third of all documents, so what joins with its members is dealt in parts.
-    one_set = ["n_shingles", "sum_a", "sum_b"]
-    parted = signed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
-    parts = parted.where("n_shingles > 0").groupBy(*one_set, "part").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
-    same = parts.groupBy(*one_set).agg(F.min("least").alias("first_id"), F.sum("rows").alias("rows"))
-    firsts = signed.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    members = firsts.select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "band"), "bands")
-    weight = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    asked = deal_by_split(signed.select("doc_id", "split").join(weight.select("doc_id"), "doc_id", "left_semi"), "asked")
-    sets = stored(docs.mapInArrow(_full_sets(n, asked), "doc_id bigint, codes binary"), "shingle-sets")
+    with same_splits(docs.sparkSession):
+        signed = stored(docs.mapInArrow(_signatures(n, rows, bands), "doc_id bigint, split bigint, n_shingles bigint, sum_a bigint, "
+                                        "sum_b bigint, bands array<bigint>, tips array<bigint>"), "signatures").where("doc_id is not null")
+        # One set may be that of a third of all documents, so what joins with its members is dealt in parts.
+        one_set = ["n_shingles", "sum_a", "sum_b"]
+        parted = signed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+        parts = parted.where("n_shingles > 0").groupBy(*one_set, "part").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+        same = parts.groupBy(*one_set).agg(F.min("least").alias("first_id"), F.sum("rows").alias("rows"))
+        firsts = signed.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        members = firsts.select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
+        shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+        members = stored(members.join(shared, "band"), "bands")
+        weight = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+        asked = deal_by_split(signed.select("doc_id", "split").join(weight.select("doc_id"), "doc_id", "left_semi"), "asked")
+        sets = stored(docs.mapInArrow(_full_sets(n, asked), "doc_id bigint, codes binary"), "shingle-sets")
+        if sets.count() != spark.read.schema("doc_id bigint").parquet(asked).count():
+            raise RuntimeError("the second pass over the documents did not find all that the first one asked for")
     members = stored(members.join(weight, "doc_id"), "weighted-bands")
     pivots = members.groupBy("band").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "size")).alias("p"))
     pivots = pivots.select("band", (-F.col("p.id")).alias("pivot"), F.col("p.size").alias("pivot_size"))
