@@ -28,6 +28,8 @@ LEAST_WORDS = 3
 #: Share of the best possible alignment score from which a passage counts as a copy.
 SIMILARITY = 0.5
 MATCH, MISMATCH, GAP = 2, 1, 1
+#: Items of twice as many words or more are scored in overlapping parts of at least this length, so that a long quote counts by itself.
+PART_WORDS = 64
 #: Benchmark text handled at once. A larger benchmark is searched for in several passes, so what each task holds has a bound.
 BLOCK_BYTES = 16 << 20
 _SIEVE = 1 << 22
@@ -58,6 +60,8 @@ class Sketch:
 class Seeds:
     """Sorted n-gram hashes with the item and word position that each stands for, and the items' words.
 
+    A long item stands here as several, one for each of its parts, with the same id.
+
     ``texts`` holds words as positions in ``vocabulary``, the sorted hashes of all words of the items.
     """
 
@@ -84,17 +88,25 @@ class Seeds:
         return np.where(known, at, len(self.vocabulary))
 
 
+def _parts(n: int) -> list[tuple[int, int]]:
+    """Where the parts of an item of n words begin and end: side by side, and again shifted by half a part."""
+    halves = 2 * max(1, n // PART_WORDS)
+    edges = [n * i // halves for i in range(halves + 1)]
+    return list(zip(edges[:-2], edges[2:]))
+
+
 def _all_seeds(items: list[tuple[int, str | None]]) -> Seeds:
     texts, ids, grams, owner, at = [], [], [], [], []
     for rows_from, rows_to, data, offsets in text_slices(pa.array([t for _, t in items], pa.string())):
         _, _, hashes, first = words(data, offsets, ALPHANUMERIC)
         codes, begin = shingles(hashes, first, SEED_WORDS)
         for i in range(rows_to - rows_from):
-            if first[i + 1] - first[i] >= LEAST_WORDS:
-                grams.append(codes[begin[i]:begin[i + 1]])
+            n = int(first[i + 1] - first[i])
+            for a, b in _parts(n) if n >= LEAST_WORDS else ():
+                grams.append(codes[begin[i] + a:begin[i] + b - SEED_WORDS + 1])
                 owner.append(np.full(len(grams[-1]), len(texts)))
                 at.append(np.arange(len(grams[-1])))
-                texts.append(hashes[first[i]:first[i + 1]])
+                texts.append(hashes[first[i] + a:first[i] + b])
                 ids.append(items[rows_from + i][0])
     grams, owner, at, every = (np.concatenate(x) if x else np.zeros(0, t) for x, t in (
         (grams, np.uint64), (owner, np.int64), (at, np.int64), (texts, np.uint64)))
@@ -148,6 +160,7 @@ def _leaks(column: pa.Array, seeds: Seeds, similarity: float) -> Iterator[tuple[
     bits = np.zeros(other + 1, np.uint64)
     for row, hashes, first, codes, start in _grams(column):
         numbers = np.concatenate([np.full(2 * longest, other), seeds.numbers(hashes), np.full(4 * longest, other)])
+        best: dict[tuple[int, int], float] = {}
         for item, texts, blocks in _places(seeds, codes, start, first):
             words_ = seeds.texts[item]
             m = len(words_)
@@ -161,13 +174,14 @@ def _leaks(column: pa.Array, seeds: Seeds, similarity: float) -> Iterator[tuple[
             bits[sketch.words] = 0
             likely = sketch.most(np.concatenate(there)) / m >= enough
             texts, begin = texts[likely], begin[likely]
-            best: dict[int, float] = {}
             for i in range(0, len(texts), 4096):
                 text, places = texts[i:i + 4096], begin[i:i + 4096, None] - 2 * m + np.arange(4 * m)
                 inside = (places >= first[text][:, None]) & (places < first[text + 1][:, None])
                 for t, score in zip(text, align(words_, np.where(inside, around[begin[i:i + 4096]], other))):
-                    best[int(t)] = max(best.get(int(t), 0.0), float(score))
-            yield from ((row + t, seeds.ids[item], s) for t, s in best.items() if s >= enough)
+                    if score >= enough:
+                        found = row + int(t), seeds.ids[item]
+                        best[found] = max(best.get(found, 0.0), float(score))
+        yield from ((*found, score) for found, score in best.items())
 
 
 def seed_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Seeds]:
@@ -185,6 +199,7 @@ def seed_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterato
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Benchmark items found in ``docs(doc_id, text)``: doc_id, item_id and similarity, 1 for a whole copy.
 
+    Of an item of 128 words or more, the part that is copied best counts.
     One row per document row and item. Words are letters and digits, case
     apart. Null and empty texts hold nothing; items of fewer than three words
     can't be told from ordinary text and are not searched for; repeated rows are
