@@ -133,7 +133,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, trees: in
     Returns per vector vec_id, n_links (other vectors linked directly),
     component_id (smallest vec_id reachable, itself included) and kept (vec_id =
     component_id). Vectors that are null, empty, zero or hold null or non-finite
-    components link with nothing, and so do vectors of another length than most.
+    components link with nothing; others only with vectors of their own length.
     A repeated vec_id counts as one vector, the smallest of its embeddings. Rows
     with a null vec_id are left out, other columns ignored.
     """
@@ -142,30 +142,32 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, trees: in
     rows = stored(vectors.where("vec_id is not null").groupBy("vec_id").agg(
         F.min(F.col("embedding").cast("array<double>")).alias("embedding")), "vectors")
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
-    sizes = rows.where(finite).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    usable = rows.where(finite).where(F.size("embedding") == sizes["n"])
     # Equal vectors meet once; the smallest id stands for its copies.
-    classes = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vector-classes")
-    total = classes.count()
-    drawn = classes.where(F.pmod(F.xxhash64("first_id"), F.lit(1_000_000)) <= 1_000_000 * sample // total).select("embedding").limit(2 * sample)
-    fitted = np.stack(drawn.toPandas()["embedding"].to_numpy()) if total else np.zeros((0, sizes["n"]))
-    margin = _spill(sizes["n"], cosine)
-    forest = spark.sparkContext.broadcast(fit_forest(fitted, total, trees, leaf, cosine))
+    classes = stored(rows.where(finite).groupBy("embedding").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vector-classes")
+    forests, leaves = {}, 0
+    # Only vectors of one length can be compared, so each length has a forest and leaves of its own.
+    for length, total in classes.groupBy(F.size("embedding")).count().collect():
+        own = classes.where(F.size("embedding") == length)
+        drawn = own.where(F.pmod(F.xxhash64("first_id"), F.lit(1_000_000)) <= 1_000_000 * sample // total).select("embedding").limit(2 * sample)
+        fitted = np.array(drawn.toPandas()["embedding"].tolist()).reshape(-1, length)
+        forests[length] = leaves, fit_forest(fitted, total, trees, leaf, cosine)
+        leaves += sum(tree.leaves for tree in forests[length][1])
+    shared = spark.sparkContext.broadcast(forests)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            unit, base, found = _unit(np.stack(batch.to_pandas()["embedding"].to_numpy())), 0, []
-            for tree in forest.value:
-                found += [np.stack([rows, np.full(len(rows), base + at)]) for at, rows in tree.route(unit, margin)]
-                base += tree.leaves
+            vectors, found = batch["embedding"], [np.zeros((2, 0), np.int64)]
+            lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths):
+                own, (base, forest) = np.flatnonzero(lengths == length), shared.value[length]
+                unit = _unit(vectors.take(pa.array(own)).flatten().to_numpy().reshape(-1, length))
+                for tree in forest:
+                    found += [np.stack([own[rows], np.full(len(rows), base + at)]) for at, rows in tree.route(unit, _spill(length, cosine))]
+                    base += tree.leaves
             row, leaves = np.concatenate(found, axis=1)
             order = np.lexsort((leaves, row))
-            ends = np.searchsorted(row[order], np.arange(len(unit) + 1)).astype(np.int32)
+            ends = np.searchsorted(row[order], np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(leaves[order], pa.int64()))],
                                   names=["embedding", "vec_id", "copies", "leaves"])
 
