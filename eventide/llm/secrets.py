@@ -20,17 +20,14 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-#: Inferred encodings, narrowest first: name, pattern, characters by value.
-DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
-ENCODINGS = [
-    ("decimal", r"^[0-9]+$", DIGITS),
-    ("hex", r"^([0-9a-f]+|[0-9A-F]+)$", DIGITS + "abcdef"),
-    ("base32", r"^[A-Z2-7]+=*$", LOWER.upper() + "234567"),
-    ("base64", r"^.*$", LOWER.upper() + LOWER + DIGITS + "+/"),
-]
-#: What ordinary names and words show: chance that two letters are equal, chance that the
-#: character class changes from one character to the next, serial correlation of codes.
-TEXT_REPEATS, TEXT_CHANGES, TEXT_CORRELATION = 0.065, 0.12, 0.3
+UUID = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+HEX_DIGITS = r"^([0-9a-f]+|[0-9A-F]+)$"
+WORD, VOWEL = r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+", "[aeiouy]"
+LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789"
+#: Mean and spread of the three statistics over some 20,000 paths and identifiers in source files: words per
+#: character, chance that two characters are equal, and serial correlation of vowels. Spreads shrink with the square
+#: root of the length, that of equal characters with the length.
+WORDS, EQUAL, SERIAL = (0.188, 0.26), (0.067, 1.26), (-0.42, 0.8)
 FALSE_DISCOVERIES = 0.001
 SPAN = "array<struct<start:int,end:int>>"
 
@@ -61,36 +58,31 @@ def _tail(z: Column) -> Column:
 
 
 def randomness(token: Column) -> Column:
-    """p-value of the token being ordinary text, as negative log10; large for random strings."""
-    body = F.rtrim(token, F.lit("="))
-    alphabet = F.lit(ENCODINGS[-1][2])
-    for _, pattern, letters in reversed(ENCODINGS[:-1]):
-        alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    folded = F.when(token.rlike(ENCODINGS[1][1]), F.lower(body)).otherwise(F.translate(body, "-_", "+/"))
-    facts = F.struct(folded.alias("s"), F.length(folded).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k"),
-                     F.transform(F.filter(F.split(folded, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c) - 1).alias("codes"),
-                     F.filter(F.split(F.regexp_replace(F.regexp_replace(F.regexp_replace(
-                         folded, "[a-z]+", "l"), "[A-Z]+", "u"), "[0-9]+", "9"), ""), lambda c: c != "").alias("runs"))
+    """p-value of the token being an ordinary name, as negative log10; large for random strings.
 
+    In hexadecimal strings equal characters and vowels say nothing, so only the runs count.
+    """
     def judge(x: Column) -> Column:
-        n, k, codes = x["n"], x["k"], x["codes"]
-        squares = F.aggregate(F.array_distinct(codes), F.lit(0.0), lambda acc, c: acc + F.pow(
-            F.size(F.filter(codes, lambda o: o == c)).cast("double"), F.lit(2.0)))
-        chi = k / n * squares - n
-        # Chi-squared is linear in the number of equal pairs, whose spread under text is known.
-        expected = k / n * (n + n * (n - 1) * TEXT_REPEATS) - n
-        spread = k / n * F.sqrt(2 * n * (n - 1) * TEXT_REPEATS * (1 + n * 0.02))
-        z_chi = (expected - chi) / spread
-        changes = F.size(x["runs"]) - 1
-        z_runs = (changes - (n - 1) * TEXT_CHANGES) / F.sqrt((n - 1) * TEXT_CHANGES * (1 - TEXT_CHANGES))
-        mean = F.aggregate(codes, F.lit(0.0), lambda acc, c: acc + c) / n
-        power = F.aggregate(codes, F.lit(0.0), lambda acc, c: acc + (c - mean) * (c - mean))
-        pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes)), lambda a, b: (a - mean) * (b - mean))
-        serial = F.when(power > 0, F.aggregate(pairs, F.lit(0.0), lambda acc, c: acc + c) / power).otherwise(1.0)
-        z_serial = (TEXT_CORRELATION - serial) * F.sqrt(n)
-        return -F.log10(_tail((z_chi + z_runs + z_serial) / F.sqrt(F.lit(3.0))))
-
-    ready = F.transform(F.array(facts), lambda x: F.when(x["n"] >= 16, judge(x)).otherwise(0.0))
+        s, n, letters = x["s"], F.length(x["s"]).cast("double"), x["letters"]
+        runs = (x["runs"] / F.length(x["token"]) - WORDS[0]) * F.sqrt(n) / WORDS[1]
+        # Chi-squared against a uniform alphabet is linear in the number of equal pairs.
+        squares = F.aggregate(F.array(*map(F.lit, LETTERS)), F.lit(0.0), lambda acc, c: acc + F.pow(
+            (n - F.length(F.replace(s, c, F.lit("")))), F.lit(2.0)))
+        chi = (EQUAL[0] - (squares - n) / (n * (n - 1))) * n / EQUAL[1]
+        m = F.length(letters).cast("double")
+        vowels = F.regexp_count(letters, F.lit(VOWEL)) / m
+        ends = (F.left(letters, F.lit(1)).rlike(VOWEL)).cast("int") + (F.right(letters, F.lit(1)).rlike(VOWEL)).cast("int")
+        pairs = F.regexp_count(letters, F.lit(f"{VOWEL}(?={VOWEL})")) - vowels * (2 * m * vowels - ends) + (m - 1) * vowels * vowels
+        serial = F.when((m > 2) & (vowels > 0) & (vowels < 1), pairs / (m * vowels * (1 - vowels))).otherwise(0.0)
+        z_serial = (serial - SERIAL[0]) * F.sqrt(n) / SERIAL[1]
+        z = F.when(x["token"].rlike(HEX_DIGITS), runs).otherwise((runs + chi + z_serial) / F.sqrt(F.lit(3.0)))
+        return -F.log10(_tail(z))
+
+    bare = F.lower(F.regexp_replace(token, "[^A-Za-z0-9]", ""))
+    facts = F.struct(token.alias("token"), bare.alias("s"), F.regexp_replace(bare, "[0-9]", "").alias("letters"),
+                     F.regexp_count(token, F.lit(WORD)).alias("runs"))
+    ordinary = token.rlike(UUID) | ~token.rlike("[A-Za-z]")
+    ready = F.transform(F.array(facts), lambda x: F.when(~ordinary & (F.length(x["s"]) >= 16), judge(x)).otherwise(0.0))
     return F.greatest(ready[0], F.lit(0.0))
 
 
@@ -112,8 +104,10 @@ def find_spans(docs: DataFrame, keep: list[str]) -> DataFrame:
                                   lambda x: F.length(x["value"]) >= 8), lambda x: x["assign"])
     known = placed.select(*keep, assign.alias("assign"), "access", "hex", F.arrays_zip(
         F.col("random").alias("span"), F.col("random_found").alias("token")).alias("tokens"))
-    base = F.concat("assign", "access", "hex")
-    free = F.filter("tokens", lambda t: ~F.exists(base, lambda b: (b["start"] < t["span"]["end"]) & (t["span"]["start"] < b["end"])))
+    # As an array of one, so that the known spans are put together once per text, not once per token.
+    base = F.array(F.concat("assign", "access", "hex"))
+    free = F.flatten(F.transform(base, lambda spans: F.filter("tokens", lambda t: ~F.exists(
+        spans, lambda b: (b["start"] < t["span"]["end"]) & (t["span"]["start"] < b["end"])))))
     scored = F.transform(free, lambda t: F.struct(t["span"]["start"].alias("start"), t["span"]["end"].alias("end"),
                                                   randomness(t["token"]).alias("score")))
     return known.select(*keep, "assign", "access", "hex", F.filter(scored, lambda s: s["score"] > 1).alias("random"))
