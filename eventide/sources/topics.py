@@ -18,21 +18,6 @@ def topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, "topic_records").where(F.col("topic") == name)
 
 
-def replay(records: DataFrame, name: str, start: str = "earliest") -> DataFrame:
-    """Records of topic ``name`` from the earliest offsets, or only those after the latest.
-
-    ``start='latest'`` delivers only records newer than the newest one
-    already stored per partition, which for a stored snapshot is none.
-    """
-    rows = records.where(F.col("topic") == name)
-    if start == "earliest":
-        return rows
-    if start == "latest":
-        newest = rows.groupBy("partition").agg(F.max("offset").alias("_hi"))
-        return rows.join(newest, "partition").where(F.col("offset") > F.col("_hi")).drop("_hi")
-    raise ValueError(f"unknown start {start!r}")
-
-
 def subscribe(spark: SparkSession, bootstrap_servers: str, name: str,
               start: str = "earliest") -> DataFrame:
     """A Kafka subscription with the same columns as the stored records.
