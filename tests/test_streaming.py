@@ -27,3 +27,16 @@ def test_late_rows_fail_the_run(spark, tmp_path):
     run(999_800)
     with pytest.raises(RuntimeError, match="1 rows"):
         run(0)
+
+
+def test_a_late_row_in_an_early_batch_fails_the_run(spark, tmp_path):
+    for part, second in enumerate((1_000_000, 1_000_001, 0, 1_000_002, 1_000_003, 1_000_004)):
+        spark.createDataFrame([(1, 1, "x", "y", second, 1)], CLICKS).coalesce(1).write.parquet(f"{tmp_path}/in/part={part}")
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1)
+    try:
+        clicks = spark.readStream.schema(CLICKS).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+        with pytest.raises(RuntimeError, match="1 rows"):
+            jobs.run_to_end(jobs.province_clicks_stream(clicks, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
