@@ -217,44 +217,3 @@ class ClickCapRule(StreamRule):
 
     def done(self, state, watermark):
         return watermark > self.next_deadline(state)
-
-
-class ReconcileRule(StreamRule):
-    """A transaction's first payment and first receipt pair up when at most ``tolerance`` ms apart.
-
-    A side without a partner is reported once its tolerance has passed. What is
-    kept of a transaction is its first row of each side, so that rows sent
-    again, however late, are never reported anew.
-    """
-
-    def __init__(self, tolerance_ms: int):
-        self.tolerance = tolerance_ms
-
-    def start(self, key):
-        return {"tx_id": key[0], "pay": None, "receipt": None, "open": []}
-
-    def event(self, state, row, emit):
-        side = row["side"]
-        if state[side] is not None:
-            return
-        state[side] = row
-        other = "receipt" if side == "pay" else "pay"
-        if other in state["open"] and row["t_ms"] - state[other]["t_ms"] <= self.tolerance:
-            state["open"] = []
-            self._report(state, "pair", ("pay", "receipt"), emit)
-        else:
-            state["open"].append(side)
-
-    def _report(self, state, outcome, sides, emit):
-        pay, receipt = (state[s] if s in sides else None for s in ("pay", "receipt"))
-        emit({"tx_id": state["tx_id"], "order_id": pay and pay["order_id"], "pay_epoch_s": pay and pay["t_ms"] // 1000,
-              "pay_channel": receipt and receipt["pay_channel"], "receipt_epoch_s": receipt and receipt["t_ms"] // 1000,
-              "outcome": outcome})
-
-    def advance(self, state, watermark, emit):
-        for side in [s for s in state["open"] if watermark > state[s]["t_ms"] + self.tolerance]:
-            state["open"].remove(side)
-            self._report(state, side, (side,), emit)
-
-    def next_deadline(self, state):
-        return min((state[s]["t_ms"] + self.tolerance for s in state["open"]), default=None)
