@@ -19,92 +19,161 @@ from eventide.session import ship_package
 
 
 class Rule:
-    """A stateful rule over one key's rows in order.
+    """A stateful rule over one key's events in order of time, for tables and streams alike.
 
-    ``start`` makes the state for a new key, ``event`` applies one row
-    (a dict) and may call ``emit(dict)``, ``finish`` runs at the end of the
-    key's rows (end of input fires every pending deadline).
+    The state is a dict with the fields of ``state`` (a schema as DDL text), all null
+    at first. ``event`` applies a row (a dict) at time ``t`` and may call ``emit`` with
+    a dict. A rule that waits names the time in ``deadline``; ``fire`` is called once
+    events later than it are known to be next, or none are left. Past ``forget``,
+    a stream drops the key's state. Times are epoch milliseconds.
     """
 
-    def start(self, key: tuple) -> dict:
-        return {}
+    state: str
 
-    def event(self, state: dict, row: dict, emit: Callable[[dict], None]) -> None:
+    def event(self, key: tuple, state: dict, t: int, row: dict, emit: Callable[[dict], None]) -> None:
         raise NotImplementedError
 
-    def finish(self, state: dict, emit: Callable[[dict], None]) -> None:
+    def deadline(self, state: dict) -> int | None:
         return None
 
+    def fire(self, key: tuple, state: dict, emit: Callable[[dict], None]) -> None:
+        return None
+
+    def forget(self, state: dict) -> int | None:
+        return None
+
+    def pass_time(self, key: tuple, state: dict, t: float, emit: Callable[[dict], None]) -> None:
+        """Fire every deadline before ``t``."""
+        while (due := self.deadline(state)) is not None and due < t:
+            self.fire(key, state, emit)
+
+    def fields(self) -> list[str]:
+        return fields(self.state)
+
+
+def fields(schema: str) -> list[str]:
+    """The column names of a schema given as DDL text."""
+    return [field.split()[0] for field in schema.split(",")]
+
 
 class RisingRule(Rule):
-    """A rise sets a deadline ``duration`` ms later; a non-rise cancels it.
+    """A rise sets a deadline ``duration`` ms later; a reading that doesn't rise cancels it.
+
+    A deadline reports the latest reading before it.
+    """
+
+    state = "previous double, due bigint"
+
+    def __init__(self, duration: int = 1000, value: str = "temperature"):
+        self.duration, self.value = duration, value
+
+    def event(self, key, state, t, row, emit):
+        before, state["previous"] = state["previous"], row[self.value]
+        if before is None or row[self.value] <= before:
+            state["due"] = None
+        elif state["due"] is None:
+            state["due"] = t + self.duration
+
+    def deadline(self, state):
+        return state["due"]
 
-    A deadline fires, reporting the latest applied temperature, before the
-    first reading after it is applied, or at the end of input.
+    def fire(self, key, state, emit):
+        emit({"sensor_id": key[0], "deadline_ms": state["due"], "temperature": state["previous"]})
+        state["due"] = None
+
+
+class FailPairRule(Rule):
+    """Two failures of a user that follow each other less than ``within`` ms apart."""
+
+    state = "failed boolean, at bigint, line_no bigint"
+
+    def __init__(self, within: int = 2000):
+        self.within = within
+
+    def event(self, key, state, t, row, emit):
+        fail = row["event_type"] == "fail"
+        if fail and state["failed"] and t - state["at"] < self.within:
+            emit({"user_id": key[0], "epoch_s": t // 1000, "event_type": "fail", "line_no": row["line_no"], "first_line_no": state["line_no"]})
+        state.update(failed=fail, at=t, line_no=row["line_no"])
+
+    def forget(self, state):
+        return state["at"] + self.within
+
+
+class OrderTimeoutRule(Rule):
+    """An order's first create sets a deadline, and a payment up to it settles the order.
+
+    ``memory`` ms after an order's last event it is forgotten; until then events sent again change nothing.
     """
 
-    def __init__(self, duration: int = 1000, time: str = "epoch_ms", value: str = "temperature"):
-        self.duration, self.time, self.value = duration, time, value
+    state = "due bigint, settled boolean, at bigint"
+
+    def __init__(self, timeout: int = 900_000, memory: int = 7 * 86_400_000):
+        self.timeout, self.memory = timeout, memory
+
+    def event(self, key, state, t, row, emit):
+        state["at"] = t
+        if row["event_type"] == "pay":
+            state["settled"] = True
+        elif state["due"] is None:
+            state["due"] = t + self.timeout
+
+    def deadline(self, state):
+        return None if state["settled"] else state["due"]
+
+    def fire(self, key, state, emit):
+        emit({"order_id": key[0], "deadline_epoch_s": state["due"] // 1000, "msg": "order timeout"})
+        state["settled"] = True
+
+    def forget(self, state):
+        return state["at"] + self.memory
 
-    def start(self, key):
-        return {"key": key, "prev": None, "deadline": None}
 
-    def _fire(self, state, emit):
-        emit({"sensor_id": state["key"][0], "deadline_ms": state["deadline"], "temperature": state["prev"]})
-        state["deadline"] = None
+class ClickCapRule(Rule):
+    """The first ``limit`` clicks of a user on an ad pass each UTC day; the next one gives a warning. The day ends the key."""
 
-    def event(self, state, row, emit):
-        t, v = row[self.time], row[self.value]
-        if state["deadline"] is not None and t > state["deadline"]:
-            self._fire(state, emit)
-        if state["prev"] is not None:
-            if v > state["prev"]:
-                if state["deadline"] is None:
-                    state["deadline"] = t + self.duration
-            else:
-                state["deadline"] = None
-        state["prev"] = v
+    state = "clicks bigint, until bigint"
 
-    def finish(self, state, emit):
-        if state["deadline"] is not None:
-            self._fire(state, emit)
+    def __init__(self, limit: int = 100):
+        self.limit = limit
 
+    def event(self, key, state, t, row, emit):
+        state.update(clicks=(state["clicks"] or 0) + 1, until=(key[2] + 1) * 86_400_000)
+        if state["clicks"] <= self.limit + 1:
+            outcome = "passed" if state["clicks"] <= self.limit else "warning"
+            emit({"outcome": outcome, "user_id": key[0], "ad_id": key[1], "province": row["province"], "epoch_s": t // 1000})
 
-def rising_rule(duration: int = 1000) -> Rule:
-    return RisingRule(duration)
+    def forget(self, state):
+        return state["until"]
 
 
-def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], rule: Rule, schema: str,
-                  time_col: str | None = None, bucket_ms: int | None = None) -> DataFrame:
-    """Run ``rule`` over each key's rows in ``order``; returns what it emits as ``schema``.
+def keyed_process(df: DataFrame, keys: Sequence[str], time_ms: str, order: Sequence[str], rule: Rule, schema: str) -> DataFrame:
+    """Run ``rule`` over each key's rows in ``order``, which begins with ``time_ms``; returns what it emits as ``schema``.
 
     Rows are hash-partitioned by key and sorted within partitions (Spark's
     external sort spills), then read in order by one Python worker per
-    partition. ``time_col`` and ``bucket_ms`` are accepted for symmetry with
-    the streaming form, which releases rows once event time passes them.
+    partition. ``streaming.stateful.ordered_process`` runs the same rule on a stream.
     """
     ship_package(df.sparkSession)
-    keys, order = list(keys), list(order)
-    columns = df.columns
+    keys, columns, out_cols = list(keys), df.columns, fields(schema)
     parted = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
-    out_cols = [f.split()[0] for f in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
-        out: list[dict] = []
+        current, state, out = None, {}, []
         for pdf in batches:
             for row in pdf[columns].to_dict("records"):
                 key = tuple(row[k] for k in keys)
                 if key != current:
                     if current is not None:
-                        rule.finish(state, out.append)
-                    current, state = key, rule.start(key)
-                rule.event(state, row, out.append)
+                        rule.pass_time(current, state, float("inf"), out.append)
+                    current, state = key, dict.fromkeys(rule.fields())
+                rule.pass_time(key, state, row[time_ms], out.append)
+                rule.event(key, state, row[time_ms], row, out.append)
             if len(out) >= 10_000:
                 yield pd.DataFrame(out, columns=out_cols)
                 out = []
         if current is not None:
-            rule.finish(state, out.append)
+            rule.pass_time(current, state, float("inf"), out.append)
         if out:
             yield pd.DataFrame(out, columns=out_cols)
 

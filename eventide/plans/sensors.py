@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import sensors as S
+from eventide.operators.process import RisingRule, keyed_process
 from eventide.operators.windows import to_timestamp_ms, with_windows
 from eventide.session import scratch_path, use_utc
 from eventide.sinks.files import write_split
@@ -281,10 +282,5 @@ SELECT sensor_id, arg_max(temperature, seq) AS temperature FROM r GROUP BY senso
 
 def keyed_process_demo(spark: SparkSession, folder: str) -> DataFrame:
     """A user rule run per sensor in order with deadlines (see operators.process)."""
-    from eventide.operators.process import rising_rule, keyed_process
-    readings = _valid(spark, folder)
-    return keyed_process(readings, ["sensor_id"], ["epoch_ms", "seq"], rising_rule(1000),
-                         "sensor_id string, deadline_ms bigint, temperature double",
-                         time_col="epoch_ms", bucket_ms=S.HOUR_MS)
-
-
+    return keyed_process(_valid(spark, folder), ["sensor_id"], "epoch_ms", ["epoch_ms", "seq"], RisingRule(1000),
+                         "sensor_id string, deadline_ms bigint, temperature double")

@@ -1,219 +1,87 @@
-"""Ordered stateful processing per key on a stream.
+"""Rules over one key's events in order, on a stream.
 
 Spark does not order a key's rows within or across micro-batches. Rows are
-therefore buffered per key in state and released in order once the event-time
+therefore kept per key in state and released in order once the event-time
 watermark has passed them, which is exactly when no earlier row can still
-arrive. Released rows go through the same :class:`~eventide.operators.process.Rule`
-used in batch; ``advance`` lets a rule fire deadlines that event time has
-passed. Each key's state holds only its rows within the disorder bound.
+arrive. Released rows go through the same rule as in batch, see
+``operators.process``. A key's state holds its rows within the disorder bound
+and the rule's few typed fields, until the rule says that it can be forgotten.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
+from eventide.operators.process import Rule, fields
 from eventide.session import ship_package
 
-STATE_SCHEMA = "rule string, buffer string"
-
-
-def _plain(v):
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def ordered_process(stream: DataFrame, keys: Sequence[str], time_ms: str, order: Sequence[str], rule,
-                    schema: str, columns: Sequence[str]) -> DataFrame:
-    """Apply ``rule`` per key to rows in ``order`` once the watermark passes ``time_ms``.
-
-    ``stream`` must carry a watermark; ``time_ms`` is the row's event time in
-    epoch milliseconds (the watermarked column's instant). Output rows follow
-    ``schema`` and are appended as they are decided.
-    """
-    ship_package(stream.sparkSession)
-    keys, order, columns = list(keys), list(order), list(columns)
-    out_cols = [f.split()[0] for f in schema.split(",")]
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            raw_rule, raw_buffer = state.get
-            rule_state, buffer = json.loads(raw_rule), json.loads(raw_buffer)
-        else:
-            rule_state, buffer = rule.start(tuple(_plain(k) for k in key)), []
-        for pdf in pdfs:
-            for r in pdf[columns].to_dict("records"):
-                buffer.append({k: _plain(v) for k, v in r.items()})
-        wm = state.getCurrentWatermarkMs()
-        ready = sorted((r for r in buffer if r[time_ms] < wm), key=lambda r: tuple(r[c] for c in order))
-        buffer = [r for r in buffer if r[time_ms] >= wm]
-        out: list[dict] = []
-        for r in ready:
-            rule.before(rule_state, r[time_ms], out.append)
-            rule.event(rule_state, r, out.append)
-        rule.advance(rule_state, wm, out.append)
-        wake = [r[time_ms] for r in buffer]
-        pending = rule.next_deadline(rule_state)
-        if pending is not None:
-            wake.append(pending)
-        if not buffer and rule.done(rule_state, wm):
-            state.remove()
+STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class OrderedRule(StatefulProcessor):
+    """Holds rows back until the watermark has passed them, then feeds them to the rule by ``order``."""
+
+    def __init__(self, rule: Rule, columns: str, time_ms: str, order: Sequence[str], schema: str) -> None:
+        self.rule, self.columns, self.schema = rule, columns, schema
+        self.time_ms, self.order = time_ms, order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", self.columns)
+        self.known = handle.getValueState("known", self.rule.state)
+        self.names, self.out = fields(self.columns), fields(self.schema)
+        self.at, self.by = self.names.index(self.time_ms), [self.names.index(c) for c in self.order]
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        new = [tuple(row[c] for c in self.names) for row in rows]
+        self.waiting.appendList(new)
+        self.handle.registerTimer(max(min(row[self.at] for row in new), timerValues.getCurrentWatermarkInMs()) + 1)
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo) -> Iterator[Row]:
+        now, out = timerValues.getCurrentWatermarkInMs(), []
+        waiting = list(self.waiting.get())
+        values = self.known.get()
+        state = dict(zip(self.rule.fields(), values)) if values else dict.fromkeys(self.rule.fields())
+        if not waiting and not values:
+            return iter(())
+        ready = sorted((r for r in waiting if r[self.at] < now), key=lambda r: [r[i] for i in self.by])
+        for row in ready:
+            self.rule.pass_time(key, state, row[self.at], out.append)
+            self.rule.event(key, state, row[self.at], dict(zip(self.names, row)), out.append)
+        if values or ready:
+            self.rule.pass_time(key, state, now, out.append)
+        later = [r for r in waiting if r[self.at] >= now]
+        begun = any(value is not None for value in state.values())
+        due, end = (self.rule.deadline(state), self.rule.forget(state)) if begun else (None, None)
+        wake = [t for t in (min((r[self.at] for r in later), default=None), due, end) if t is not None]
+        if not later and due is None and end is not None and end < now:
+            self.waiting.clear()
+            self.known.clear()
         else:
-            state.update((json.dumps(rule_state), json.dumps(buffer)))
+            if ready:
+                self.waiting.put(later) if later else self.waiting.clear()
+            if begun:
+                self.known.update(tuple(state[c] for c in self.rule.fields()))
             if wake:
-                state.setTimeoutTimestamp(max(min(wake), wm) + 1)
-        if out:
-            # Python values as they are: whole numbers stay exact beside nulls.
-            yield pd.DataFrame(out, columns=out_cols, dtype=object)
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        fn, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-class StreamRule:
-    """Hooks of a rule driven by event time (all times in epoch ms)."""
-
-    def start(self, key: tuple) -> dict:
-        return {}
-
-    def before(self, state: dict, t: int, emit) -> None:
-        """Fire what is due strictly before a row at time ``t`` is applied."""
-
-    def event(self, state: dict, row: dict, emit) -> None:
-        raise NotImplementedError
-
-    def advance(self, state: dict, watermark: int, emit) -> None:
-        """Fire what event time up to ``watermark`` has decided."""
-
-    def next_deadline(self, state: dict):
-        return None
-
-    def done(self, state: dict, watermark: int) -> bool:
-        """Whether the key's state can be dropped (nothing pending)."""
-        return False
-
-
-class FailPairRule(StreamRule):
-    """Two adjacent failures of a user less than ``within`` ms apart, in (time, line) order."""
-
-    def __init__(self, within_ms: int = 2000):
-        self.within = within_ms
-
-    def start(self, key):
-        return {"user_id": key[0], "last": None}
-
-    def event(self, state, row, emit):
-        last = state["last"]
-        fail = row["event_type"] == "fail"
-        if fail and last is not None and last["fail"] and row["t_ms"] - last["t_ms"] < self.within:
-            emit({"user_id": state["user_id"], "epoch_s": row["epoch_s"], "event_type": row["event_type"],
-                  "line_no": row["line_no"], "first_line_no": last["line_no"]})
-        state["last"] = {"fail": fail, "t_ms": row["t_ms"], "line_no": row["line_no"]}
-
-    def next_deadline(self, state):
-        last = state["last"]
-        return None if last is None else last["t_ms"] + self.within
+                self.handle.registerTimer(max(min(wake), now) + 1)
+        return iter([Row(**{c: r[c] for c in self.out}) for r in out])
 
-    def done(self, state, watermark):
-        # Once time is past the last event plus the window, no later event can pair with it.
-        last = state["last"]
-        return last is None or watermark > last["t_ms"] + self.within
 
+def ordered_process(stream: DataFrame, keys: Sequence[str], time_ms: str, order: Sequence[str], rule: Rule,
+                    schema: str, columns: str) -> DataFrame:
+    """Apply ``rule`` per key to rows in ``order`` once the watermark passes ``time_ms``.
 
-class OrderTimeoutRule(StreamRule):
-    """An order's first create sets a deadline; any pay at or before it settles the order.
-
-    What was decided stays as a small marker per order, so that a create sent
-    again, however late, never starts anew; so does a pay without a create.
+    ``stream`` must carry a watermark; ``time_ms`` is the row's event time in
+    epoch milliseconds. ``columns`` are those the rule reads, as DDL text. Output
+    rows follow ``schema`` and are appended as they are decided. The state is
+    kept in RocksDB, on the executors' disks and in the checkpoint.
     """
-
-    def __init__(self, timeout_ms: int = 900_000):
-        self.timeout = timeout_ms
-
-    def start(self, key):
-        return {"order_id": key[0], "create": None, "first_pay": None, "decided": False}
-
-    def event(self, state, row, emit):
-        t = row["t_ms"]
-        if row["event_type"] == "create" and state["create"] is None:
-            state["create"] = t
-        elif row["event_type"] == "pay":
-            state["first_pay"] = t if state["first_pay"] is None else min(state["first_pay"], t)
-
-    def advance(self, state, watermark, emit):
-        c = state["create"]
-        if c is None or state["decided"]:
-            return
-        deadline = c + self.timeout
-        if watermark > deadline:
-            state["decided"] = True
-            if state["first_pay"] is None or state["first_pay"] > deadline:
-                emit({"order_id": state["order_id"], "deadline_epoch_s": deadline // 1000,
-                      "msg": "order timeout"})
-
-    def next_deadline(self, state):
-        if state["create"] is not None and not state["decided"]:
-            return state["create"] + self.timeout
-        return None
-
-
-class RisingStreamRule(StreamRule):
-    """The rising-temperature rule with deadlines fired as event time passes them."""
-
-    def __init__(self, duration_ms: int = 1000):
-        self.duration = duration_ms
-
-    def start(self, key):
-        return {"sensor_id": key[0], "prev": None, "deadline": None}
-
-    def _fire(self, state, emit):
-        emit({"sensor_id": state["sensor_id"], "deadline_ms": state["deadline"], "temperature": state["prev"]})
-        state["deadline"] = None
-
-    def before(self, state, t, emit):
-        if state["deadline"] is not None and t > state["deadline"]:
-            self._fire(state, emit)
-
-    def event(self, state, row, emit):
-        v = row["temperature"]
-        if state["prev"] is not None:
-            if v > state["prev"]:
-                if state["deadline"] is None:
-                    state["deadline"] = row["epoch_ms"] + self.duration
-            else:
-                state["deadline"] = None
-        state["prev"] = v
-
-    def advance(self, state, watermark, emit):
-        if state["deadline"] is not None and watermark > state["deadline"]:
-            self._fire(state, emit)
-
-    def next_deadline(self, state):
-        return state["deadline"]
-
-
-class ClickCapRule(StreamRule):
-    """The first ``limit`` clicks of a user on an ad pass each UTC day; the next one gives a warning."""
-
-    def __init__(self, limit: int = 100):
-        self.limit = limit
-
-    def start(self, key):
-        return {"day": key[-1], "n": 0}
-
-    def event(self, state, row, emit):
-        state["n"] += 1
-        if state["n"] <= self.limit + 1:
-            outcome = "passed" if state["n"] <= self.limit else "warning"
-            emit({"outcome": outcome} | {c: row[c] for c in ("user_id", "ad_id", "province", "epoch_s")})
-
-    def next_deadline(self, state):
-        return (state["day"] + 1) * 86_400_000
-
-    def done(self, state, watermark):
-        return watermark > self.next_deadline(state)
+    spark = stream.sparkSession
+    ship_package(spark)
+    spark.conf.set(STORE, ROCKSDB)
+    return stream.groupBy(*keys).transformWithState(OrderedRule(rule, columns, time_ms, list(order), schema), schema, "append", "eventtime")

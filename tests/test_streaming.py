@@ -2,19 +2,18 @@
 
 import pytest
 
+from eventide.operators.process import ClickCapRule
 from eventide.streaming import jobs
-from eventide.streaming.stateful import ClickCapRule
 
 CLICKS = "user_id bigint, ad_id bigint, province string, city string, epoch_s bigint, line_no bigint"
 
 
 def test_click_cap_warns_once_and_forgets_the_day():
-    rule, out = ClickCapRule(2), []
-    state = rule.start((1, 2, 0))
+    rule, state, out = ClickCapRule(2), dict.fromkeys(ClickCapRule(2).fields()), []
     for second in range(5):
-        rule.event(state, {"user_id": 1, "ad_id": 2, "province": "x", "epoch_s": second}, out.append)
+        rule.event((1, 2, 0), state, second * 1000, {"province": "x"}, out.append)
     assert [r["outcome"] for r in out] == ["passed", "passed", "warning"]
-    assert not rule.done(state, 86_400_000) and rule.done(state, 86_400_001)
+    assert rule.forget(state) == 86_400_000
 
 
 def test_late_rows_fail_the_run(spark, tmp_path):
