@@ -58,6 +58,20 @@ def tx_unmatched(orders: DataFrame, receipts: DataFrame, tolerance: int | None =
     return pay_side.unionByName(receipt_side)
 
 
+def refunds_due(orders: DataFrame, receipts: DataFrame, within: int = 900) -> DataFrame:
+    """Confirmed payments that no order keeps: tx_id, order_id, pay_epoch_s, pay_channel and reason.
+
+    An order keeps its earliest confirmed payment made up to ``within`` seconds after
+    its create. Others are ``double``; the rest came ``late`` or name ``no_order``.
+    """
+    paid = tx_match(orders, receipts)
+    created = orders.where(strip("event_type") == "create").groupBy("order_id").agg(F.min("epoch_s").alias("created"))
+    known = paid.join(created, "order_id", "left").withColumn("in_time", F.col("pay_epoch_s") <= F.col("created") + within)
+    kept = known.where("in_time").groupBy("order_id").agg(F.min(F.struct("pay_epoch_s", "tx_id")).alias("first")).select(F.col("first.tx_id"))
+    reason = F.when(F.col("created").isNull(), "no_order").when(~F.col("in_time"), "late").otherwise("double")
+    return known.join(kept, "tx_id", "left_anti").select("tx_id", "order_id", "pay_epoch_s", "pay_channel", reason.alias("reason"))
+
+
 def parity_join(items: DataFrame, id_col: str = "id", on: str = "name") -> DataFrame:
     """Pairs of (even-id row, odd-id row) with equal ``on``; repeats join again.
 

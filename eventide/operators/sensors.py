@@ -162,9 +162,11 @@ def temperature_rising(readings: DataFrame, duration: int = 1000) -> DataFrame:
 
 
 def late_event_audit(readings: DataFrame, delay_ms: int = 3000, window_ms: int = 3000,
-                     bucket: str = "1 minute") -> DataFrame:
+                     bucket: str = "1 minute", marker: str | None = None) -> DataFrame:
     """Flag readings that arrive behind the watermark of a bounded-disorder stream.
 
+    With ``marker`` only the readings of that sensor move the watermark.
+
     In arrival order (recv_ts, seq) the watermark before a row is the greatest
     earlier event time minus ``delay_ms``. The running maximum is taken per
     arrival bucket and stitched with the maxima of earlier buckets; no window
@@ -172,7 +174,8 @@ def late_event_audit(readings: DataFrame, delay_ms: int = 3000, window_ms: int =
     """
     df = readings.withColumn("_b", F.date_trunc("minute", "recv_ts") if bucket == "1 minute"
                              else F.window("recv_ts", bucket).start)
-    seen = sequence.running(df, [], [F.col("recv_ts"), F.col("seq")], ["_b"], "epoch_ms", "max",
+    df = df.withColumn("_clock", F.when(F.col("sensor_id") == marker, F.col("epoch_ms")) if marker else F.col("epoch_ms"))
+    seen = sequence.running(df, [], [F.col("recv_ts"), F.col("seq")], ["_b"], "_clock", "max",
                             "_seen", inclusive=False)
     wm = F.col("_seen") - delay_ms
     closes = floor_to(F.col("epoch_ms"), window_ms) + window_ms
@@ -182,6 +185,14 @@ def late_event_audit(readings: DataFrame, delay_ms: int = 3000, window_ms: int =
         F.coalesce(closes <= wm, F.lit(False)).alias("window_closed"))
 
 
+def loss_report(audited: DataFrame) -> DataFrame:
+    """Per sensor of a late-event audit: readings, how many are late or lost to their window, and the longest delay."""
+    late_by = F.when(F.col("is_late"), F.col("watermark_ms") - F.col("epoch_ms"))
+    return audited.groupBy("sensor_id").agg(
+        F.count("*").alias("readings"), F.count_if("is_late").alias("late"), F.count_if("window_closed").alias("lost"),
+        F.max(late_by).alias("max_late_ms"))
+
+
 def latest_per_sensor(readings: DataFrame) -> DataFrame:
     """Each sensor's row with the greatest seq."""
     return readings.groupBy("sensor_id").agg(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import strip
 from eventide.operators import detect as D
 from eventide.operators.journeys import credit_purchases
+from eventide.operators.periods import numbered_in_periods
 from eventide.operators.windows import to_timestamp_s, window_counts
-from eventide.session import scratch_path, use_utc
+from eventide.session import scratch_path, use_utc, written
 from eventide.sources.tables import read_table
 
 
@@ -87,6 +88,24 @@ AD_CLICKS_CAPPED_BY_PROVINCE_SQL = _NUMBERED.replace("FROM ad_clicks", "FROM ad_
     ", passed AS (SELECT * FROM n WHERE n <= 100)" + _PROVINCE.format(src="passed").replace("WITH b AS", ", b AS")
 
 
+def click_cap_periods(spark: SparkSession, folder: str, limit: int = 100, passed: str | None = None,
+                      warnings: str | None = None) -> DataFrame:
+    """Billable clicks: at most ``limit`` per user and ad in each 24 hours that a click opens.
+
+    Returns one row per period. The passing clicks go to the folder ``passed``
+    and one warning per period with blocked ones to ``warnings`` (fresh folders if not given).
+    """
+    clicks = _clicks(spark, folder)
+    numbered = written(numbered_in_periods(clicks, ["user_id", "ad_id"], "epoch_s", ["epoch_s", "line_no"]), "numbered_clicks")
+    numbered.where(F.col("n") <= limit).select(*clicks.columns).write.parquet(passed or scratch_path(spark, "passed_clicks"))
+    periods = numbered.groupBy("user_id", "ad_id", "period_start_s").agg(
+        F.count("*").alias("clicks"), F.count_if(F.col("n") <= limit).alias("passed"), F.count_if(F.col("n") > limit).alias("blocked"),
+        F.min(F.when(F.col("n") == limit + 1, F.col("epoch_s"))).alias("warn_epoch_s"))
+    periods.where("blocked > 0").select("user_id", "ad_id", "period_start_s", "warn_epoch_s", F.lit(
+        f"Click over {limit} times in 24 hours.").alias("msg")).write.parquet(warnings or scratch_path(spark, "period_warnings"))
+    return periods
+
+
 def ad_purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per ad: its clicks, the purchases credited to them and their buyers."""
     clicks = _clicks(spark, folder)

@@ -121,3 +121,26 @@ SELECT c.order_id, CASE WHEN m.pe IS NULL THEN 'timeout' ELSE 'success' END AS s
        r.receipt_epoch_s, r.pay_channel
 FROM c LEFT JOIN m USING (order_id) LEFT JOIN r ON r.tx_id = m.tx
 """
+
+
+def refunds_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed payments to send back: they came too late, came twice, or belong to no order."""
+    return J.refunds_due(_orders(spark, folder), _receipts(spark, folder))
+
+
+REFUNDS_DUE_SQL = """
+WITH p AS (
+  SELECT trim(tx_id) AS tx_id, arg_min(order_id, (epoch_s, line_no)) AS order_id, min(epoch_s) AS pay_epoch_s
+  FROM order_events WHERE trim(event_type) = 'pay' AND trim(tx_id) <> '' GROUP BY 1
+), r AS (
+  SELECT trim(tx_id) AS tx_id, first(pay_channel ORDER BY epoch_s, pay_channel NULLS LAST) AS pay_channel
+  FROM receipts WHERE tx_id IS NOT NULL GROUP BY 1
+), c AS (SELECT order_id, min(epoch_s) AS created FROM order_events WHERE trim(event_type) = 'create' GROUP BY 1),
+k AS (
+  SELECT p.*, pay_channel, created, coalesce(pay_epoch_s <= created + 900, false) AS in_time
+  FROM p JOIN r USING (tx_id) LEFT JOIN c USING (order_id)
+), n AS (SELECT *, row_number() OVER (PARTITION BY order_id, in_time ORDER BY pay_epoch_s, tx_id) AS n FROM k)
+SELECT tx_id, order_id, pay_epoch_s, pay_channel,
+       CASE WHEN created IS NULL THEN 'no_order' WHEN NOT in_time THEN 'late' ELSE 'double' END AS reason
+FROM n WHERE NOT (in_time AND n = 1)
+"""

@@ -284,3 +284,21 @@ def keyed_process_demo(spark: SparkSession, folder: str) -> DataFrame:
     """A user rule run per sensor in order with deadlines (see operators.process)."""
     return keyed_process(_valid(spark, folder), ["sensor_id"], "epoch_ms", ["epoch_ms", "seq"], RisingRule(1000),
                          "sensor_id string, deadline_ms bigint, temperature double")
+
+
+def sensor_loss_report(spark: SparkSession, folder: str, marker: str = "sensor_hot_0001", delay_ms: int = 10_000) -> DataFrame:
+    """What each sensor loses when the readings of one marker sensor alone move the stream's clock."""
+    return S.loss_report(S.late_event_audit(_readings(spark, folder), delay_ms, marker=marker))
+
+
+SENSOR_LOSS_REPORT_SQL = """
+WITH w AS (
+  SELECT *, max(CASE WHEN sensor_id = 'sensor_hot_0001' THEN epoch_ms END)
+              OVER (ORDER BY recv_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000 AS wm
+  FROM sensor_readings
+)
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (epoch_ms < wm) AS late,
+       count(*) FILTER (epoch_ms - ((epoch_ms % 3000) + 3000) % 3000 + 3000 <= wm) AS lost,
+       max(wm - epoch_ms) FILTER (epoch_ms < wm) AS max_late_ms
+FROM w GROUP BY sensor_id
+"""
