@@ -4,14 +4,16 @@ These are the escape hatch for logic that built-in expressions cannot state.
 ``keyed_process`` hash-partitions by key and sorts each partition by key and
 order, then streams the sorted rows through the rule in Arrow batches; only
 one key's state is held at a time, so memory does not grow with a key's
-history. ``window_apply`` hands each window's rows to a pandas function.
+history. ``window_apply`` runs a pandas function over windows part by part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -180,14 +182,57 @@ def keyed_process(df: DataFrame, keys: Sequence[str], time_ms: str, order: Seque
     return parted.mapInPandas(run, schema)
 
 
-def window_apply(df: DataFrame, time_col: str, size: int, fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
-                 schema: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Apply ``fn(key, rows)`` to all rows of each tumbling window (and key).
+class WindowFunction:
+    """A function of all rows of a window, made of parts that merge, so that a busy window never sits in one frame.
 
-    ``time_col`` is an integer epoch; the grouping key passed to ``fn`` is
-    ``(*keys, window_start)``. With no keys the windows are global.
+    ``part`` sums up some rows (a DataFrame) as a dict with the fields of ``fields``, a
+    schema as DDL text; ``join`` merges two such dicts; ``result`` turns the last one into
+    an output row. How the rows are cut into parts must not matter.
+    """
+
+    fields: str
+
+    def part(self, rows: pd.DataFrame) -> dict:
+        raise NotImplementedError
+
+    def join(self, a: dict, b: dict) -> dict:
+        raise NotImplementedError
+
+    def result(self, key: tuple, part: dict) -> dict:
+        raise NotImplementedError
+
+
+#: Groups that the parts of one window are merged in before they meet.
+SHARES = 64
+
+
+def window_apply(df: DataFrame, time_col: str, size: int, fn: WindowFunction, schema: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Apply ``fn`` to all rows of each tumbling window (and key).
+
+    ``time_col`` is an integer epoch; rows without a time are left out. The key passed to
+    ``fn.result`` is ``(*keys, window_start)``. With no keys the windows are global.
     """
     ship_package(df.sparkSession)
     start = F.col(time_col) - F.pmod(F.col(time_col), F.lit(size))
-    grouped = df.where(F.col(time_col).isNotNull()).withColumn("window_start", start)
-    return grouped.groupBy(*keys, "window_start").applyInPandas(fn, schema)
+    rows = df.where(F.col(time_col).isNotNull()).withColumn("window_start", start)
+    names, kinds, own = [*keys, "window_start"], dict(rows.dtypes), fields(fn.fields)
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(batches):
+            found = [[*(None if pd.isna(k) else k for k in key), (task + number) % SHARES, *map(fn.part(group).get, own)]
+                     for key, group in batch.groupby(names, dropna=False, sort=False)]
+            yield pd.DataFrame(found, columns=[*names, "share", *own])
+
+    def merged(group: pd.DataFrame) -> dict:
+        return reduce(fn.join, group[own].to_dict("records"))
+
+    def merge(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([[*key, *map(merged(group).get, own)]], columns=[*names, "share", *own])
+
+    def finish(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([fn.result(key, merged(group))], columns=fields(schema))
+
+    partial = ", ".join([*(f"{c} {kinds[c]}" for c in names), "share int", fn.fields])
+    shares = rows.mapInPandas(parts, partial).groupBy(*names, "share").applyInPandas(merge, partial)
+    return shares.groupBy(*names).applyInPandas(finish, schema)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.journeys import funnel
-from eventide.operators.process import window_apply
+from eventide.operators.process import WindowFunction, window_apply
 from eventide.operators.windows import to_timestamp_ms, window_counts
 from eventide.session import use_utc
 from eventide.sources.tables import read_table
@@ -63,20 +66,40 @@ CHANNEL_HOUR_SCHEMA = ("channel string, window_start timestamp, events bigint, u
                        "top_behavior string")
 
 
-def channel_hour_profile(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """A user function for one channel-hour: events, distinct users and the commonest behaviour."""
-    counts = rows["behavior"].value_counts()
-    top = sorted(counts[counts == counts.max()].index)[0] if len(counts) else None
-    return pd.DataFrame([{
-        "channel": key[0], "window_start": pd.Timestamp(int(key[1]), unit="ms"),
-        "events": len(rows), "users": rows["user_id"].nunique(), "top_behavior": top}])
+class ChannelHour(WindowFunction):
+    """Events, distinct users and the commonest behaviour of one channel and hour.
+
+    Users are counted exactly up to ``keep``; above, they are estimated from the ``keep`` smallest
+    hashes of their ids, with a standard error of 1 / sqrt(keep).
+    """
+
+    fields = "behaviors array<string>, counts array<bigint>, events bigint, users array<bigint>"
+
+    def __init__(self, keep: int = 4096):
+        self.keep = keep
+
+    def part(self, rows):
+        counts = rows["behavior"].value_counts()
+        users = np.unique(pd.util.hash_array(rows["user_id"].dropna().unique().astype(object)) >> np.uint64(1))
+        return {"behaviors": list(counts.index), "counts": counts.tolist(), "events": len(rows),
+                "users": users[:self.keep].astype(np.int64)}
+
+    def join(self, a, b):
+        counts = Counter(dict(zip(a["behaviors"], a["counts"]))) + Counter(dict(zip(b["behaviors"], b["counts"])))
+        return {"behaviors": list(counts), "counts": list(counts.values()), "events": a["events"] + b["events"],
+                "users": np.union1d(a["users"], b["users"])[:self.keep]}
+
+    def result(self, key, part):
+        n = len(part["users"])
+        top = min(zip(part["behaviors"], part["counts"]), key=lambda c: (-c[1], c[0]), default=(None, 0))[0]
+        return {"channel": key[0], "window_start": pd.Timestamp(int(key[1]), unit="ms"), "events": part["events"],
+                "users": n if n < self.keep else round((n - 1) / (float(part["users"][-1]) / 2**63)), "top_behavior": top}
 
 
 def window_apply_demo(spark: SparkSession, folder: str) -> DataFrame:
-    """A user-supplied pandas function run over every channel and hour of marketing events."""
+    """A user-supplied function run over every channel and hour of marketing events."""
     rows = _events(spark, folder).select("channel", "behavior", "user_id", "epoch_ms")
-    return window_apply(rows, "epoch_ms", 3_600_000, channel_hour_profile, CHANNEL_HOUR_SCHEMA,
-                        keys=["channel"])
+    return window_apply(rows, "epoch_ms", 3_600_000, ChannelHour(), CHANNEL_HOUR_SCHEMA, keys=["channel"])
 
 
 FUNNEL = ("BROWSE", "CLICK", "INSTALL", "PURCHASE")

@@ -1,6 +1,12 @@
+from collections import Counter, defaultdict
+from functools import reduce
+
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import ads, logins, marketing, orders, topics
+from eventide.sources.tables import read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -32,6 +38,27 @@ def test_matches_sql(spark, sf001, odd, job, sql):
         assert_same(job(spark, folder), folder, sql)
 
 
-def test_window_apply_profile(spark, sf001):
-    rows = marketing.window_apply_demo(spark, sf001).collect()
-    assert rows and all(r.events >= r.users >= 1 for r in rows)
+@pytest.mark.parametrize("rows_per_batch", [50, 10_000])
+def test_window_apply_profile(spark, odd, rows_per_batch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    windows = defaultdict(list)
+    for r in read_table(spark, odd, "marketing_events").where("epoch_ms is not null").collect():
+        windows[r.channel, r.epoch_ms // 3_600_000 * 3600].append(r)
+    want = {}
+    for key, rows in windows.items():
+        counts = Counter(r.behavior for r in rows if r.behavior is not None)
+        want[key] = len(rows), len({r.user_id for r in rows} - {None}), min(counts, key=lambda b: (-counts[b], b), default=None)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows_per_batch)
+    try:
+        got = marketing.window_apply_demo(spark, odd).withColumn("window_start", F.unix_seconds("window_start")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got} == want
+
+
+def test_users_of_a_busy_window_are_estimated():
+    count = marketing.ChannelHour(keep=1024)
+    parts = [count.part(pd.DataFrame({"behavior": "x", "user_id": [f"u{i % 50_000}" for i in range(at, at + 9000)]})) for at in range(0, 90_000, 9000)]
+    out = count.result(("web", 0), reduce(count.join, parts))
+    assert out["events"] == 90_000 and abs(out["users"] - 50_000) < 5000
