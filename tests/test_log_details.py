@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import drop_one_cr
 from eventide.operators.applog import documents, flatten_body
-from eventide.streaming.stateful import OrderTimeoutRule
+from eventide.operators.process import OrderTimeoutRule
 
 
 def test_one_carriage_return_goes(spark):
@@ -22,24 +22,24 @@ def test_last_of_equal_paths_wins(spark):
     assert found[2]["c"] == "3"
 
 
-def test_decided_orders_stay_decided():
+def _timeouts(events):
+    """Alerts for one order whose events come in order, each followed by a long silence."""
     rule, alerts = OrderTimeoutRule(), []
-    state = rule.start((7,))
-    for t in (1_000_000, 6_000_000):
-        rule.event(state, {"event_type": "create", "t_ms": t}, alerts.append)
-        rule.advance(state, t + 1_000_000, alerts.append)
-        assert not rule.done(state, t + 1_000_000)
-    assert len(alerts) == 1
+    state = dict.fromkeys(rule.fields())
+    for t, kind in events:
+        rule.pass_time((7,), state, t, alerts.append)
+        rule.event((7,), state, t, {"event_type": kind}, alerts.append)
+        rule.pass_time((7,), state, t + 1_000_000, alerts.append)
+        assert rule.forget(state) >= t + 7 * 86_400_000
+    return alerts
+
+
+def test_decided_orders_stay_decided():
+    assert _timeouts([(1_000_000, "create"), (6_000_000, "create")]) == [{"order_id": 7, "deadline_epoch_s": 1900, "msg": "order timeout"}]
 
 
 def test_old_payment_settles_a_late_create():
-    rule, alerts = OrderTimeoutRule(), []
-    state = rule.start((8,))
-    rule.event(state, {"event_type": "pay", "t_ms": 0}, alerts.append)
-    assert not rule.done(state, 10**12)
-    rule.event(state, {"event_type": "create", "t_ms": 48 * 3_600_000}, alerts.append)
-    rule.advance(state, 10**12, alerts.append)
-    assert not alerts
+    assert not _timeouts([(0, "pay"), (48 * 3_600_000, "create")])
 
 
 def test_numbers_keep_their_text(spark):
