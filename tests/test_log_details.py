@@ -1,5 +1,7 @@
 """Details of log parsing on small made-up lines."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import drop_one_cr
@@ -52,3 +54,15 @@ def test_numbers_keep_their_text(spark):
     assert {k: v for (_, k), v in found.items()} == {
         "a": "1.0", "b": "1.50", "c": "1e3", "d": "2.50", "e": 'say "7.0", ', "f": '[1.10,"3.0",{"g":-0.0}]',
         "h.i": "12345678901234567890.10", "j": None, "k": "true"}
+
+
+def test_names_inside_arrays_keep_their_order(spark):
+    # Made up: objects in arrays, in an object below the deepest level, and below names that routes can't tell apart.
+    body = ('{"a":[{"z":1.50,"b":{"y":"ü\\"","x":[]}},{"c":null}],"n":{"m":[{"q":1,"p":"[x]"}]},"u.v":[{"k":1,"j":2}],"w":[{"t":1,"s":2}],"w":[{"t":3,"s":4}],'
+            '"d1":{"d2":{"d3":{"d4":{"d5":{"d6":{"d7":{"d8":{"o":1,"i":2}}}}}}}}}')
+    lines = spark.createDataFrame([("x", 1, "INFO  - " + body)], "path string, line_no long, line string")
+    found = {r.key_path: r.value for r in flatten_body(lines).collect()}
+    last = found.pop("w")
+    assert json.loads(last) == [{"t": 3, "s": 4}]
+    assert found == {"a": '[{"z":1.50,"b":{"y":"ü\\"","x":[]}},{"c":null}]', "n.m": '[{"q":1,"p":"[x]"}]', "u.v": '[{"k":1,"j":2}]',
+                     "d1.d2.d3.d4.d5.d6.d7.d8": '{"o":1,"i":2}'}
