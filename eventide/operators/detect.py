@@ -33,7 +33,7 @@ def login_fail_burst(logins: DataFrame, within: int = 2) -> DataFrame:
     earliest event in [t - within, t]. Event seconds are whole numbers, so m
     is found by offering every event second s to the times s..s+within and
     keeping the smallest offer: an aggregation and an equi-join instead of a
-    per-user scan.
+    per-user scan. Both sides grow with the logins, so neither is broadcast.
     """
     events = _typed(logins)
     seconds = events.select("user_id", "epoch_s").distinct()
@@ -41,7 +41,7 @@ def login_fail_burst(logins: DataFrame, within: int = 2) -> DataFrame:
                             F.explode(F.sequence(F.col("epoch_s"), F.col("epoch_s") + within)).alias("t"))
     earliest = offers.groupBy("user_id", "t").agg(F.min("m").alias("m"))
     fails = events.where(_is_fail())
-    checked = fails.join(earliest, (fails.user_id == earliest.user_id) & (fails.epoch_s == earliest.t)) \
+    checked = fails.join(earliest.hint("merge"), (fails.user_id == earliest.user_id) & (fails.epoch_s == earliest.t)) \
                    .select(fails["*"], (F.col("m") + within).alias("check_epoch_s"))
     grouped = checked.groupBy("user_id", "check_epoch_s").agg(
         F.count(F.lit(1)).alias("_n"),

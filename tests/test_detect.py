@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, logins, marketing, orders, topics
-from eventide.sources.tables import read_table
+from eventide.sources.tables import SCHEMAS, read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -62,3 +62,14 @@ def test_users_of_a_busy_window_are_estimated():
     parts = [count.part(pd.DataFrame({"behavior": "x", "user_id": [f"u{i % 50_000}" for i in range(at, at + 9000)]})) for at in range(0, 90_000, 9000)]
     out = count.result(("web", 0), reduce(count.join, parts))
     assert out["events"] == 90_000 and abs(out["users"] - 50_000) < 5000
+
+
+def test_fail_bursts_join_without_a_broadcast(spark, tmp_path, capsys):
+    # Made-up logins; the plan must not depend on how few they are.
+    rows = [(1, "10.0.0.1", "fail", 100, 1), (1, "10.0.0.1", "fail", 101, 2), (2, "10.0.0.2", "fail", 100, 3)]
+    spark.createDataFrame(rows, SCHEMAS["login_events"]).write.parquet(f"{tmp_path}/login_events.parquet")
+    found = logins.login_fail_burst(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [(1, "10.0.0.1", "fail", 100, 1, 102)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
