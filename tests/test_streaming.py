@@ -3,7 +3,9 @@
 import pytest
 
 from eventide.operators.process import ClickCapRule
+from eventide.sources.tables import LOGIN_EVENTS
 from eventide.streaming import jobs
+from eventide.streaming.stateful import SHARES
 
 CLICKS = "user_id bigint, ad_id bigint, province string, city string, epoch_s bigint, line_no bigint"
 
@@ -39,3 +41,13 @@ def test_a_late_row_in_an_early_batch_fails_the_run(spark, tmp_path):
             jobs.run_to_end(jobs.province_clicks_stream(clicks, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
     finally:
         spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+
+
+def test_keys_share_state_entries(spark, tmp_path):
+    # Made-up logins, one per user.
+    rows = [(user, "10.0.0.1", "fail", 1_000_000, user) for user in range(3000)]
+    spark.createDataFrame(rows, LOGIN_EVENTS).write.parquet(f"{tmp_path}/in")
+    query = jobs.login_fail_stream(spark.readStream.schema(LOGIN_EVENTS).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    jobs.run_to_end(query)
+    timers = [op["customMetrics"]["numRegisteredTimers"] for p in query.recentProgress for op in p["stateOperators"]]
+    assert 0 < max(timers) <= SHARES
