@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import strip
 from eventide.operators import sequence
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import floor_to, to_timestamp_s, window_counts
+from eventide.operators.windows import dealt, floor_to, tasks_for, to_timestamp_s, window_counts
 
 HOUR = 3600
 BEHAVIORS = ("pv", "buy", "cart", "fav")
@@ -27,7 +27,7 @@ def behavior_flags(df: DataFrame, behavior: str = "behavior") -> DataFrame:
 
 def item_window_counts(view_rows: DataFrame, size: int = HOUR, slide: int = 300) -> DataFrame:
     """Views per item and sliding window: window_start, window_end (epoch s), item_id, view_count."""
-    return window_counts(view_rows, "epoch_s", size, slide, keys=["item_id"], count="view_count")
+    return window_counts(view_rows, "epoch_s", size, slide, keys=["item_id"], count="view_count", tasks=tasks_for(view_rows))
 
 
 def hot_items(view_rows: DataFrame, size: int = HOUR, slide: int = 300, n: int = 3) -> DataFrame:
@@ -135,23 +135,26 @@ def anchored_hot_items(behavior_log: DataFrame, size: int = HOUR, slide: int = 3
 
     Window ends are ``first + slide*k`` (k >= 1) up to the last event, and a
     window holds ``end - size <= epoch_s <= end``. Only windows holding at
-    least ``n`` distinct items are reported. The bounds are scalar subqueries,
-    so the plan stays one lazy job.
+    least ``n`` distinct items are reported. The bounds are scalar subqueries.
     """
     rows = behavior_flags(behavior_log.where(F.col("epoch_s").isNotNull()))
     bounds = behavior_log.where(F.col("epoch_s").isNotNull())
     first = bounds.select(F.min("epoch_s")).scalar()
     last = bounds.select(F.max("epoch_s")).scalar()
+    tasks = tasks_for(bounds)
     rel = F.col("epoch_s") - first
     # Rows are grouped per slide-long pane relative to the anchor; a row on a
     # pane edge also belongs to the window that ends exactly at it.
-    panes = (rows.withColumn("_k", F.floor(rel / slide).cast("bigint"))
-                 .withColumn("_edge", F.pmod(rel, F.lit(slide)) == 0)
-                 .groupBy("item_id", "_k", "_edge").agg(F.sum("pv").cast("bigint").alias("_pv")))
+    placed = rows.select("item_id", F.floor(rel / slide).cast("bigint").alias("_k"),
+                         (F.pmod(rel, F.lit(slide)) == 0).alias("_edge"), "pv")
+    panes = (dealt(placed, tasks, "item_id", "_k", "_edge")
+             .groupBy("item_id", "_k", "_edge").agg(F.sum("pv").cast("bigint").alias("_pv")))
     k_lo = F.when(F.col("_edge"), F.col("_k")).otherwise(F.col("_k") + 1)
     k_hi = F.floor((F.col("_k") * slide + size) / slide).cast("bigint")
     spread = panes.withColumn("_we", F.explode(F.sequence(F.greatest(k_lo, F.lit(1)), k_hi)))
     spread = spread.withColumn("window_end", first + F.col("_we") * slide).where(F.col("window_end") <= last)
+    # Each pane is now in a dozen windows.
+    spread = dealt(spread.select("window_end", "item_id", "_pv"), tasks and 4 * tasks, "window_end", "item_id")
     sums = spread.groupBy("window_end", "item_id").agg(F.sum("_pv").alias("pv_count"))
     ranked = top_n(sums, ["window_end"], [F.col("pv_count").desc(), F.col("item_id")], n)
     full = ranked.withColumn("_items", F.count(F.lit(1)).over(Window.partitionBy("window_end")))
@@ -182,8 +185,11 @@ def hourly_conversion(log: DataFrame) -> DataFrame:
     """(hour, item_id, viewers, buyers): users who view an item in an hour, and those who buy it at a later second of it."""
     kind = strip(F.col("behavior"))
     when = {k: F.when(kind == k, F.col("epoch_s")) for k in ("pv", "buy")}
-    users = (log.where(F.col("epoch_s").isNotNull() & kind.isin("pv", "buy"))
-             .groupBy(floor_to(F.col("epoch_s"), 3600).alias("hour"), "item_id", "user_id")
-             .agg(F.min(when["pv"]).alias("seen"), F.max(when["buy"]).alias("bought")))
-    return users.where("seen is not null").groupBy("hour", "item_id").agg(
+    acts = log.where(F.col("epoch_s").isNotNull() & kind.isin("pv", "buy")).select(
+        floor_to(F.col("epoch_s"), 3600).alias("hour"), "item_id", "user_id", when["pv"].alias("seen"), when["buy"].alias("bought"))
+    tasks = tasks_for(log)
+    users = (dealt(acts, tasks, "hour", "item_id", "user_id").groupBy("hour", "item_id", "user_id")
+             .agg(F.min("seen").alias("seen"), F.max("bought").alias("bought")))
+    seen = users.where("seen is not null").select("hour", "item_id", "seen", "bought")
+    return dealt(seen, tasks, "hour", "item_id").groupBy("hour", "item_id").agg(
         F.count("*").alias("viewers"), F.count_if(F.col("bought") > F.col("seen")).alias("buyers"))

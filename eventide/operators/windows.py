@@ -43,6 +43,21 @@ def window_starts(t: Column, size: int, slide: int, width: int = 1) -> Column:
     return F.sequence(lo, hi, F.lit(slide))
 
 
+#: Rows that one task of a large aggregation gets; their groups take some hundred MB at most.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(df: DataFrame) -> int | None:
+    """Tasks that the rows of ``df`` need, or None if the session's shuffle partitions suffice."""
+    tasks = math.ceil(df.count() / ROWS_PER_TASK)
+    return tasks if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def dealt(df: DataFrame, tasks: int | None, *by: str) -> DataFrame:
+    """Rows dealt by the columns ``by`` to ``tasks``, where an aggregation over them then runs; without a number, as they are."""
+    return df.repartition(tasks, *by) if tasks else df
+
+
 def with_windows(df: DataFrame, time_col: Column | str, size: int, slide: int | None = None,
                  start: str = "window_start", end: str = "window_end") -> DataFrame:
     """One row per (row, window containing it), with integer bounds.
@@ -62,21 +77,21 @@ def with_windows(df: DataFrame, time_col: Column | str, size: int, slide: int |
 def window_counts(df: DataFrame, time_col: Column | str, size: int, slide: int,
                   keys: Sequence[str] = (), count: str = "count",
                   start: str = "window_start", end: str = "window_end",
-                  weight: Column | None = None) -> DataFrame:
+                  weight: Column | None = None, tasks: int | None = None) -> DataFrame:
     """Rows (or ``weight``) summed per key and sliding window, via panes.
 
     Returns ``keys..., start, end, count`` for every non-empty window; rows
-    with a null time are ignored.
+    with a null time are ignored. Many keys in a large table need more ``tasks``
+    than the session's shuffle partitions, see :func:`tasks_for`.
     """
     t = _c(time_col)
     pane = math.gcd(size, slide)
     per_window = size // slide
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    panes = (df.where(t.isNotNull())
-               .groupBy(*keys, floor_to(t, pane).alias("_pane"))
-               .agg(F.sum(w).alias("_n")))
+    timed = df.where(t.isNotNull()).select(*keys, floor_to(t, pane).alias("_pane"), w.alias("_n"))
+    panes = dealt(timed, tasks, *keys, "_pane").groupBy(*keys, "_pane").agg(F.sum("_n").alias("_n"))
     if per_window > 2 and pane == slide:
-        return (_between_changes(panes, keys, size, slide, start, count)
+        return (_between_changes(panes, keys, size, slide, start, count, tasks)
                 .withColumn(end, F.col(start) + F.lit(size)).select(*keys, start, end, count))
     if per_window > 2:
         # Cluster pane counts by key and a block of time before spreading them,
@@ -93,7 +108,8 @@ def window_counts(df: DataFrame, time_col: Column | str, size: int, slide: int,
                   .select(*keys, start, end, count))
 
 
-def _between_changes(panes: DataFrame, keys: Sequence[str], size: int, slide: int, start: str, count: str) -> DataFrame:
+def _between_changes(panes: DataFrame, keys: Sequence[str], size: int, slide: int, start: str, count: str,
+                     tasks: int | None) -> DataFrame:
     """Count per key and window, from where counts change instead of a copy of each pane per window.
 
     A pane adds to the first window that holds it and is taken off after the
@@ -112,8 +128,9 @@ def _between_changes(panes: DataFrame, keys: Sequence[str], size: int, slide: in
         change(first, F.col("_n")),
         F.when(floor_to(first, block) < here, change(here, F.col("_n"))),
         F.when(floor_to(after, block) == here, change(after, -F.col("_n"))))
-    steps = (panes.select(*keys, F.explode(changes).alias("_c")).where("_c is not null")
-             .groupBy(*keys, F.col("_c.block").alias("_block"), F.col("_c.at").alias("_at")).agg(F.sum("_c.n").alias("_n")))
+    moved = (panes.select(*keys, F.explode(changes).alias("_c")).where("_c is not null")
+             .select(*keys, F.col("_c.block").alias("_block"), F.col("_c.at").alias("_at"), F.col("_c.n").alias("_n")))
+    steps = dealt(moved, tasks, *keys, "_block").groupBy(*keys, "_block", "_at").agg(F.sum("_n").alias("_n"))
     ordered = Window.partitionBy(*keys, "_block").orderBy("_at")
     return (steps.select(*keys, F.sum("_n").over(ordered).alias(count), "_at",
                          F.coalesce(F.lead("_at").over(ordered), F.col("_block") + F.lit(block)).alias("_next"))

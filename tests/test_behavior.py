@@ -1,5 +1,6 @@
 import pytest
 
+from eventide.operators import windows
 from eventide.plans import behavior as P
 from tests.oracle import assert_same
 
@@ -23,3 +24,15 @@ CASES = [
 def test_matches_sql(spark, sf001, odd, job, sql):
     for folder in (sf001, odd):
         assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (P.item_window_counts, P.ITEM_WINDOW_COUNTS_SQL), (P.hot_items, P.HOT_ITEMS_SQL), (P.hot_items_anchored, P.HOT_ITEMS_ANCHORED_SQL),
+    (P.item_hourly_conversion, P.ITEM_HOURLY_CONVERSION_SQL)], ids=lambda x: getattr(x, "__name__", ""))
+def test_long_tables_get_more_tasks(spark, sf001, monkeypatch, job, sql):
+    asked = []
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 2000)
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "repartition", lambda df, n, *by, f=frame.repartition: asked.append(n) or f(df, n, *by))
+    assert_same(job(spark, sf001), sf001, sql)
+    assert asked and min(asked) > 8
