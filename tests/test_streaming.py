@@ -1,5 +1,10 @@
 """Streaming rules and jobs on small made-up rows."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from eventide.operators.process import ClickCapRule
@@ -51,3 +56,23 @@ def test_keys_share_state_entries(spark, tmp_path):
     jobs.run_to_end(query)
     timers = [op["customMetrics"]["numRegisteredTimers"] for p in query.recentProgress for op in p["stateOperators"]]
     assert 0 < max(timers) <= SHARES
+
+
+# Made-up login of a program that alone knows where the package lies.
+ELSEWHERE = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+from eventide.sources.tables import LOGIN_EVENTS
+from eventide.streaming import jobs
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2").getOrCreate()
+spark.createDataFrame([(1, "10.0.0.1", "fail", 1_000_000, 1)], LOGIN_EVENTS).write.parquet("in")
+jobs.run_to_end(jobs.login_fail_stream(spark.readStream.schema(LOGIN_EVENTS).parquet("in"), "out", "checkpoint"))
+"""
+
+
+def test_stateful_streams_run_outside_the_package_folder(tmp_path):
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH" and not k.startswith("PYSPARK_GATEWAY")}
+    run = subprocess.run([sys.executable, "-c", ELSEWHERE, str(Path(jobs.__file__).parents[2])], cwd=tmp_path, env=env,
+                         capture_output=True, text=True, timeout=300)
+    assert run.returncode == 0, run.stderr[-2000:]
